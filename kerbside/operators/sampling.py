@@ -73,11 +73,13 @@ def quota_sample(
     df: DataFrame,
     stratum: Column,
     quotas: dict[str, int],
-    rank_key: Column,
+    rank_key: Column | list[Column],
     within: list[Column] | None = None,
 ) -> DataFrame:
     """First ``quotas[s]`` rows of each stratum ``s`` by ``rank_key``; a short stratum keeps all.
 
+    ``rank_key`` may be a list, later columns breaking ties of earlier ones.
+
     Rows of strata without a quota are dropped.  ``within`` adds partition
     columns, so one pass samples many periods at once.
     """
@@ -85,7 +87,8 @@ def quota_sample(
     for s, q in quotas.items():
         quota = F.when(stratum == s, F.lit(q)) if quota is None else quota.when(stratum == s, F.lit(q))
     staged = df.withColumn("_stratum", stratum).withColumn("_quota", quota).filter(F.col("_quota").isNotNull())
-    w = Window.partitionBy(*(within or []), "_stratum").orderBy(rank_key)
+    order = rank_key if isinstance(rank_key, list) else [rank_key]
+    w = Window.partitionBy(*(within or []), "_stratum").orderBy(*order)
     ranked = staged.withColumn("_rank", F.row_number().over(w))
     bound = max(quotas.values())
     return ranked.filter((F.col("_rank") <= bound) & (F.col("_rank") <= F.col("_quota"))).drop(

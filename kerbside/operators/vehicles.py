@@ -2,8 +2,9 @@
 responses, market value extraction and classification into ledger rows.
 
 The cascade asks states in priority order and stops at the first usable
-answer.  Over stored responses that is a per-plate ``min_by`` on the state's
-priority, joined to a broadcast priority table of five rows.
+answer.  Over stored responses that is a per-plate minimum over (priority,
+state, VIN) of the usable answers, the priority coming from a broadcast table
+of five rows.
 """
 
 from __future__ import annotations
@@ -87,17 +88,32 @@ def first_usable_state(responses: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def best_market_response(market: DataFrame) -> DataFrame:
+    """One stored market response per VIN, parsed into ``_m`` (see :func:`market_fields`).
+
+    When a VIN has differing stored responses, the most useful one wins: one
+    with a clean value, then an HTTP 200, then the smallest body text.
+    """
+    m = market.select("vin", "status", "transport_error", "body").distinct().withColumn("_m", market_fields("body"))
+    rank = F.struct(
+        F.col("_m.clean_market_value").isNull().alias("unpriced"),
+        ~F.coalesce(F.col("status") == 200, F.lit(False)).alias("not_ok"),
+        F.col("body"),
+        F.col("transport_error"),
+    )
+    best = m.groupBy("vin").agg(F.min_by(F.struct("status", "transport_error", "_m"), rank).alias("r"))
+    return best.select("vin", "r.status", "r.transport_error", "r._m")
+
+
 def market_value_extract(market: DataFrame) -> DataFrame:
     """One row per VIN with the clean dealer retail value and the vehicle fields of its response."""
-    m = market.select("vin", "body").distinct().withColumn("_m", market_fields("body"))
-    one = m.groupBy("vin").agg(F.min(F.struct("body", "_m")).alias("r"))
-    return one.select(
+    return best_market_response(market).select(
         "vin",
-        F.col("r._m.year").alias("year"),
-        F.col("r._m.make").alias("make"),
-        F.col("r._m.model").alias("model"),
-        F.col("r._m.trim").alias("trim"),
-        F.col("r._m.clean_market_value").alias("clean_market_value"),
+        F.col("_m.year").alias("year"),
+        F.col("_m.make").alias("make"),
+        F.col("_m.model").alias("model"),
+        F.col("_m.trim").alias("trim"),
+        F.col("_m.clean_market_value").alias("clean_market_value"),
     )
 
 
@@ -109,14 +125,7 @@ def classify_attempts(decoded: DataFrame, market: DataFrame, as_of: dt.date) ->
     found``); price without digits (`` unknown Error: ...``); priced (error '').
     Vehicle fields are kept only on priced rows.
     """
-    resp = (
-        market.select("vin", "status", "transport_error", "body")
-        .distinct()
-        .groupBy("vin")
-        .agg(F.min(F.struct("status", "transport_error", "body")).alias("r"))
-        .select("vin", "r.status", "r.transport_error", market_fields("r.body").alias("_m"))
-    )
-    j = decoded.join(resp, on="vin", how="left")
+    j = decoded.join(best_market_response(market), on="vin", how="left")
     matched = F.col("state") != ""
     failed = F.col("status").isNull() | F.col("transport_error").isNotNull()
     has_price = F.coalesce(F.col("_m.has_clean_price"), F.lit(False))

@@ -40,3 +40,34 @@ def test_query_matches_sql(spark, name, scale):
     root = data_dir(scale)
     n = assert_same_rows(query(spark, root), root, sql, ordered=name in ORDERED)
     assert n >= 0
+
+
+from kerbside.plans import sampling as sampling_plans, vehicles as vehicle_plans
+
+MORE = {
+    "monthly_sample": (sampling_plans.monthly_sample, sampling_plans.MONTHLY_SAMPLE_SQL),
+    "pooled_month_sample": (sampling_plans.pooled_month_sample, sampling_plans.POOLED_MONTH_SAMPLE_SQL),
+    "balanced_worklist": (sampling_plans.balanced_worklist, sampling_plans.BALANCED_WORKLIST_SQL),
+    "lot_population": (sampling_plans.lot_population, sampling_plans.LOT_POPULATION_SQL),
+    "required_sample_size": (sampling_plans.required_sample_size, sampling_plans.REQUIRED_SAMPLE_SIZE_SQL),
+    "sample_coverage": (sampling_plans.sample_coverage, sampling_plans.SAMPLE_COVERAGE_SQL),
+    "estimated_value_by_lot": (sampling_plans.estimated_value_by_lot, sampling_plans.ESTIMATED_VALUE_BY_LOT_SQL),
+    "lookup_worklist": (sampling_plans.lookup_worklist, sampling_plans.LOOKUP_WORKLIST_SQL),
+    "vehicle_values": (vehicle_plans.vehicle_values, vehicle_plans.VEHICLE_VALUES_SQL),
+    "decode_extract": (vehicle_plans.decode_extract, vehicle_plans.DECODE_EXTRACT_SQL),
+    "decode_first_state": (vehicle_plans.decode_first_state, vehicle_plans.DECODE_FIRST_STATE_SQL),
+    "market_value_extract": (vehicle_plans.market_value_extract, vehicle_plans.MARKET_VALUE_EXTRACT_SQL),
+    "lookup_requests": (vehicle_plans.lookup_requests, vehicle_plans.LOOKUP_REQUESTS_SQL),
+    "lookup_outcome_summary": (vehicle_plans.lookup_outcome_summary, vehicle_plans.LOOKUP_OUTCOME_SUMMARY_SQL),
+    "lookup_request_counts": (vehicle_plans.lookup_request_counts, vehicle_plans.LOOKUP_REQUEST_COUNTS_SQL),
+    "failed_lookup_retries": (vehicle_plans.failed_lookup_retries, vehicle_plans.FAILED_LOOKUP_RETRIES_SQL),
+    "plate_spelling_variants": (vehicle_plans.plate_spelling_variants, vehicle_plans.PLATE_SPELLING_VARIANTS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_queries_match_sql(spark, name, scale):
+    query, sql = MORE[name]
+    root = data_dir(scale)
+    assert assert_same_rows(query(spark, root), root, sql) >= 0
