@@ -95,3 +95,22 @@ def test_customer_queries_match_sql(spark, name, scale):
     query, sql = CUSTOMER_CASES[name]
     root = data_dir(scale)
     assert assert_same_rows(query(spark, root), root, sql) >= 0
+
+
+from kerbside.plans import photos as photo_plans
+
+PHOTO_CASES = {
+    "plate_boxes": (photo_plans.plate_boxes, photo_plans.PLATE_BOXES_SQL),
+    "crop_geometry": (photo_plans.crop_geometry, photo_plans.CROP_GEOMETRY_SQL),
+    "crop_file_names": (photo_plans.crop_file_names, photo_plans.CROP_FILE_NAMES_SQL),
+    "image_run_summary": (photo_plans.image_run_summary, photo_plans.IMAGE_RUN_SUMMARY_SQL),
+    "photos_to_reads": (photo_plans.photos_to_reads, photo_plans.PHOTOS_TO_READS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PHOTO_CASES))
+def test_photo_queries_match_sql(spark, name, scale):
+    query, sql = PHOTO_CASES[name]
+    root = data_dir(scale)
+    assert assert_same_rows(query(spark, root), root, sql, ordered=name == "photos_to_reads") >= 0
