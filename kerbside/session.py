@@ -11,12 +11,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs write their tables, stream checkpoints and lineage cuts below it, so it
     must be visible to every executor (HDFS, object store or a shared mount).
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"

@@ -19,16 +19,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kerbside-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-tests-"))
     yield session
-
-
-@pytest.fixture()
-def scratch(spark):
-    """A fresh shared folder for jobs that keep state, so each test starts clean."""
-    previous = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kerbside-run-"))
-    yield spark.conf.get("spark.checkpoint.dir")
-    if previous:
-        spark.conf.set("spark.checkpoint.dir", previous)
