@@ -183,19 +183,25 @@ def match_stays(events: DataFrame, late_payment: bool = False) -> DataFrame:
     """
     steps = LATE_PAYMENT_STEPS if late_payment else STRICT_STEPS
     ordered = _gate_order()
-    labelled = valid_plates(events).withColumn("_label", _label(F.col("MovementTypeDesig")))
-    seq = sequence_neighbors(
-        labelled, "PlateNo", ordered, day_bucket("Time"), lag=("_label",), position="_pos"
+    # Each Entry marks its stay; later rows carry the latest mark.  Exact
+    # duplicate Entries share a mark, which gives the same stays: the first
+    # copy alone never holds a payment or an Exit.
+    labelled = (
+        valid_plates(events)
+        .withColumn("_label", _label(F.col("MovementTypeDesig")))
+        .withColumn(
+            "_stay",
+            F.when(
+                F.col("_label") == "E",
+                F.struct(
+                    F.col("Time").alias("t"), F.col("movement_id").alias("id"), F.col("CarparkDesig").alias("lot")
+                ),
+            ),
+        )
     )
-    # Each Entry marks its stay by its unique position; later rows carry the latest mark.
-    marked = seq.withColumn(
-        "_stay",
-        F.when(
-            F.col("_label") == "E",
-            F.struct(F.col("_pos").alias("pos"), F.col("Time").alias("t"), F.col("CarparkDesig").alias("lot")),
-        ),
+    carried = sequence_neighbors(
+        labelled, "PlateNo", ordered, day_bucket("Time"), lag=("_label",), carry=("_stay",), position="_pos"
     )
-    carried = _carry_stay(marked)
     step = F.concat(F.col("prev__label"), F.col("_label"))
     pos = F.col("_pos")
     in_stay = carried.filter(F.col("last__stay").isNotNull()).withColumn(
@@ -231,13 +237,3 @@ def match_stays(events: DataFrame, late_payment: bool = False) -> DataFrame:
         minutes_crossed(F.col("entry_time"), exit_time).alias("duration_in_mins"),
     )
 
-
-def _carry_stay(marked: DataFrame) -> DataFrame:
-    """Add ``last__stay``: the mark of the latest Entry at or before each row of the plate.
-
-    Positions order the plate's rows, so the carry runs as a second bucketed
-    pass over the same (plate, day) partitioning.
-    """
-    return sequence_neighbors(
-        marked, "PlateNo", [F.col("_pos")], F.col("_pos")["bucket"], carry=("_stay",)
-    )

@@ -114,3 +114,13 @@ def test_photo_queries_match_sql(spark, name, scale):
     query, sql = PHOTO_CASES[name]
     root = data_dir(scale)
     assert assert_same_rows(query(spark, root), root, sql, ordered=name == "photos_to_reads") >= 0
+
+
+def test_enrichment_rows_have_one_outcome_each_and_rerun_adds_nothing(spark):
+    root = data_dir("sf0.01")
+    first = vehicle_plans.enrich_plates(spark, root)
+    n = first.count()
+    assert n == first.select("plate").distinct().count()
+    outcomes = set(r[0] for r in vehicle_plans.vehicles.outcome(first).select("outcome").distinct().collect())
+    assert outcomes <= {"priced", "no_state", "market_api", "no_clean_price", "other"}
+    assert vehicle_plans.enrich_plates(spark, root).count() == n
