@@ -29,14 +29,21 @@ def table_path(spark: SparkSession, layer: str, name: str) -> str:
     return f"{shared_dir(spark)}/kerbside/{layer}/{name}"
 
 
+# Version of the streaming jobs' state layout and logic.  Files already processed
+# are never read again, so a change to what a job computes must start from new
+# state: raise this number with such a change.
+STATE_VERSION = 1
+
+
 def stream_state_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for one streaming job over given inputs: output, state and checkpoints.
 
-    The folder is keyed by the inputs, so a rerun over the same inputs resumes
-    from its checkpoint and a run over other inputs starts clean.
+    The folder is keyed by the inputs and the state version, so a rerun over
+    the same inputs resumes from its checkpoint and a run over other inputs (or
+    with changed job logic) starts clean.
     """
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/kerbside/streams/{job}-{digest}"
+    return f"{shared_dir(spark)}/kerbside/streams/v{STATE_VERSION}/{job}-{digest}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -174,3 +174,12 @@ def ingest_reads(spark: SparkSession, folder: str, max_files: int | None = None)
     _run(raw.writeStream.foreachBatch(_BindReads(f"{state}/table")), f"{state}/checkpoint")
     schema = _schema(READS_SCHEMA + ", _batch BIGINT")
     return read_or_empty(spark, f"{state}/table", schema).drop("_batch")
+
+
+def _snapshot_kpis_sql() -> str:
+    from kerbside.plans.reports import MONTHLY_SNAPSHOT_SQL
+
+    return f"SELECT {', '.join(reporting.WIDE_KPI_COLUMNS)} FROM ({MONTHLY_SNAPSHOT_SQL}) s"
+
+
+STREAM_SNAPSHOT_KPIS_SQL = _snapshot_kpis_sql()
