@@ -1,4 +1,4 @@
-"""Every query that has a reference statement returns the same rows as that statement,
+"""Every query that has a SQL statement of its result returns the same rows as that statement,
 on the regular tables and on the small copy with nulls, repeats and repeated keys."""
 
 import pytest
