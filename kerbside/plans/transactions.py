@@ -9,7 +9,7 @@ as the inputs; the tests compare each query with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside import constants as C
@@ -113,6 +113,52 @@ def approx_stay_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
     )
 
 
+def _hour_index(ts) -> "F.Column":
+    """Hours since 1970-01-01 00:00 of a zone-less timestamp."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
+
+
+def lot_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Cars on site per lot and hour, from matched gate stays, for capacity planning.
+
+    A stay occupies every hour from its entry hour to its exit hour, both
+    included.  Each stay adds +1 at its entry hour and -1 after its exit hour;
+    the deltas are summed per (lot, hour) inside each task before the shuffle,
+    and a running total over a dense hour grid per lot gives the occupancy.
+    The grid grows with the time span covered, not with the number of stays.
+    Stays without an entry or exit time, or ending before they start, are left out.
+    """
+    stays = gate.match_stays(_gate(spark, root)).filter(
+        F.col("entry_time").isNotNull() & F.col("exit_time").isNotNull() & (F.col("exit_time") >= F.col("entry_time"))
+    )
+    lot, start, end = F.col("parking_lot_location"), _hour_index(F.col("entry_time")), _hour_index(F.col("exit_time"))
+    deltas = stays.select(
+        lot.alias("lot"),
+        F.explode(
+            F.array(
+                F.struct(start.alias("h"), F.lit(1).alias("d"), F.lit(1).alias("a")),
+                F.struct((end + 1).alias("h"), F.lit(-1).alias("d"), F.lit(0).alias("a")),
+            )
+        ).alias("e"),
+    )
+    per_hour = deltas.groupBy("lot", F.col("e.h").alias("h")).agg(
+        F.sum("e.d").alias("delta"), F.sum("e.a").alias("arrivals")
+    )
+    span = per_hour.groupBy("lot").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    grid = span.select("lot", F.explode(F.sequence("lo", "hi")).alias("h"))
+    dense = grid.join(per_hour, on=["lot", "h"], how="left")
+    w = Window.partitionBy("lot").orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    occ = dense.withColumn("cars_on_site", F.sum(F.coalesce("delta", F.lit(0))).over(w))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("h") / 24).cast("int"))
+    return occ.filter(F.col("cars_on_site") > 0).select(
+        F.col("lot").alias("parking_lot_location"),
+        day.alias("day"),
+        F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour"),
+        F.col("cars_on_site").cast("bigint").alias("cars_on_site"),
+        F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"),
+    )
+
+
 def _movement_reasons(ev: DataFrame) -> DataFrame:
     """Gate events grouped by identical content, with the reason of the first copy and the copy count."""
     grouped = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
