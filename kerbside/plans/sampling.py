@@ -36,7 +36,8 @@ def monthly_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN,
     """Draw last month's per-lot sample and replace the run's month in the sample history.
 
     A rerun for the same run date replaces the same partition, so it adds
-    nothing.  Logs ``Inserted <n> rows for [<start>,<end>)``.
+    nothing.  Reports ``Inserted <n> rows for [<start>,<end>)`` in the log and
+    in the load-log table, one row per run date.
     """
     fact, dim_lot = _fact_and_lots(spark, root)
     sample = sampling.monthly_sample(fact, dim_lot, as_of, seed)
@@ -44,7 +45,10 @@ def monthly_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN,
     replace_partitions(sample, path, ["import_date"])
     stored = read_or_empty(spark, path, sampling.SAMPLE_SCHEMA).filter(F.col("import_date") == F.lit(as_of))
     start = sampling.add_months(sampling.month_floor(as_of), -1)
-    LOG.info(sampling.load_message(stored.count(), start, sampling.month_floor(as_of)))
+    message = sampling.load_message(stored.count(), start, sampling.month_floor(as_of))
+    LOG.info(message)
+    log = spark.createDataFrame([(as_of, message)], "run_date DATE, message STRING")
+    replace_partitions(log, table_path(spark, "bronze", "monthly_txn_sample_load_log"), ["run_date"])
     return stored.select(*sampling.SAMPLE_COLUMNS)
 
 
