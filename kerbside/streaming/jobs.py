@@ -19,7 +19,9 @@ from kerbside.session import stream_state_path
 from kerbside.sources.csv_reads import RAW_CELLS, bind_by_header, raw_csv_reader, with_row_place
 from kerbside.sources.sinks import read_or_empty
 from kerbside.sources.tables import SCHEMAS, read_table, read_table_stream
-from kerbside.streaming.incremental import PartitionedRecompute, plate_partition, read_result
+from kerbside import constants as C
+from kerbside.streaming.incremental import PartitionedRecompute, read_result
+from kerbside.streaming.suffix import SuffixRecompute
 
 
 def _schema(ddl: str) -> StructType:
@@ -65,9 +67,9 @@ def maintain_transactions(
     """Keep the parking transaction table current as feed files arrive.
 
     Booking and valet rows are conformed and appended.  Gate events are stored
-    per plate partition; every batch re-pairs the plate partitions it touched
-    from all their stored events, so a late event replaces the pairs it
-    changes and no event is ever dropped.
+    by plate bucket and day; every batch re-pairs its buckets only from the
+    previous Entry-or-payment before its earliest new event of each plate, so a
+    late event replaces the pairs it changes and no event is ever dropped.
     """
     globs = globs or {}
     key = "|".join(f"{k}={v}" for k, v in sorted(globs.items()))
@@ -77,20 +79,24 @@ def maintain_transactions(
     events = read_table_stream(spark, root, "gate_movements", globs.get("gate_movements"), max_files)
     _append_stream(feeds.conform_bookings(bookings), state, "bookings")
     _append_stream(feeds.conform_valet(valet), state, "valet")
-    handler = PartitionedRecompute(
-        rows_path=f"{state}/gate_events",
-        result_path=f"{state}/gate_pairs",
-        row_schema=_schema(SCHEMAS["gate_movements"]),
-        part_of_row=plate_partition("PlateNo", partitions),
-        part_of_result=plate_partition("license_plate_number", partitions),
+    handler = SuffixRecompute(
+        state=f"{state}/gate",
+        schema=_schema(SCHEMAS["gate_movements"]),
+        key="PlateNo",
+        time="Time",
+        order=gate.GATE_ORDER,
+        is_anchor=F.col("MovementTypeDesig").isin(C.ENTRY, C.TRANSACTION),
         recompute=gate.pair_entry_payment,
+        result_key="license_plate_number",
+        result_time="entry_date",
+        partitions=partitions,
     )
     _run(events.writeStream.foreachBatch(handler), f"{state}/checkpoint_gate")
     out_schema = feeds.conform_bookings(spark.createDataFrame([], SCHEMAS["car_bookings"])).schema
     parts = [
         read_or_empty(spark, f"{state}/bookings", out_schema),
         read_or_empty(spark, f"{state}/valet", out_schema),
-        read_result(spark, f"{state}/gate_pairs", out_schema, "int"),
+        handler.read(spark, out_schema),
     ]
     return feeds.union_feeds(*parts).select(*gate.TRANSACTION_COLUMNS)
 
@@ -100,22 +106,27 @@ def stream_stays(
 ) -> DataFrame:
     """Keep matched gate stays current as events arrive, late events included.
 
-    Events are stored per plate partition and every batch re-matches the
-    stays of the partitions it touched from all their stored events.
+    Events are stored by plate bucket and day, and every batch re-matches its
+    buckets only from the previous Entry before its earliest new event of each
+    plate.
     """
     state = stream_state_path(spark, "stays", root, glob or "")
     events = read_table_stream(spark, root, "gate_movements", glob, max_files)
-    handler = PartitionedRecompute(
-        rows_path=f"{state}/gate_events",
-        result_path=f"{state}/stays",
-        row_schema=_schema(SCHEMAS["gate_movements"]),
-        part_of_row=plate_partition("PlateNo", partitions),
-        part_of_result=plate_partition("license_plate_number", partitions),
+    handler = SuffixRecompute(
+        state=f"{state}/gate",
+        schema=_schema(SCHEMAS["gate_movements"]),
+        key="PlateNo",
+        time="Time",
+        order=gate.GATE_ORDER,
+        is_anchor=F.col("MovementTypeDesig") == C.ENTRY,
         recompute=gate.match_stays,
+        result_key="license_plate_number",
+        result_time="entry_time",
+        partitions=partitions,
     )
     _run(events.writeStream.foreachBatch(handler), f"{state}/checkpoint")
     empty = spark.createDataFrame([], SCHEMAS["gate_movements"])
-    return read_result(spark, f"{state}/stays", gate.match_stays(empty).schema, "int")
+    return handler.read(spark, gate.match_stays(empty).schema)
 
 
 def _month_part(c: str):

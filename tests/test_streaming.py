@@ -89,3 +89,41 @@ def test_snapshot_kpi_stream_equals_batch(spark):
     out = jobs.stream_snapshot_kpis(spark, live, glob="fact_parking-*.parquet", max_files=1)
     batch = reports.monthly_snapshot(spark, data_dir("sf0.01")).select(*out.columns)
     same(out, batch)
+
+
+def _write_rows(spark, folder, name, rows, schema, stamp):
+    """Write rows as one Parquet file typed like the table, with a given arrival time."""
+    import pyarrow as pa
+
+    path = os.path.join(folder, name)
+    model = pq.read_schema(os.path.join(data_dir("sf0.01"), name.split("-")[0] + ".parquet"))
+    columns = list(zip(*rows)) if rows else [[] for _ in model.names]
+    table = pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, model)], schema=model)
+    pq.write_table(table, path)
+    os.utime(path, (stamp, stamp))
+
+
+def test_late_entry_replaces_the_pair_it_changes(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kerbside.sources.tables import SCHEMAS
+
+    live = tempfile.mkdtemp(prefix="kerbside-late-")
+    # Made-up gate events for one plate: Entry 10:00 and payment 12:00, then a late Entry 11:00.
+    day = dt.datetime(2024, 3, 5)
+    gate_schema = SCHEMAS["gate_movements"]
+    _write_rows(spark, live, "car_bookings-000.parquet", [], SCHEMAS["car_bookings"], 1_700_000_000)
+    _write_rows(spark, live, "valet_tickets-000.parquet", [], SCHEMAS["valet_tickets"], 1_700_000_000)
+    first = [
+        (1, "Lot A", "AB123", Decimal("0.00"), "Entry", day.replace(hour=10)),
+        (3, "Lot A", "AB123", Decimal("20.00"), "Transaction", day.replace(hour=12)),
+    ]
+    _write_rows(spark, live, "gate_movements-000.parquet", first, gate_schema, 1_700_000_001)
+    globs = {n: f"{n}-*.parquet" for n in ("car_bookings", "valet_tickets", "gate_movements")}
+    out = jobs.maintain_transactions(spark, live, globs=globs, partitions=4)
+    assert [(r.entry_date.hour, r.exit_date.hour) for r in out.collect()] == [(10, 12)]
+    late = [(2, "Lot B", "AB123", Decimal("0.00"), "Entry", day.replace(hour=11))]
+    _write_rows(spark, live, "gate_movements-001.parquet", late, gate_schema, 1_700_000_002)
+    out = jobs.maintain_transactions(spark, live, globs=globs, partitions=4)
+    assert [(r.entry_date.hour, r.exit_date.hour, r.parking_lot_location) for r in out.collect()] == [(11, 12, "Lot B")]
