@@ -60,3 +60,9 @@ def append_chunks(df: DataFrame, path: str, key: str, chunk_col: str, schema: St
         stored = read_or_empty(spark, path, schema).select(key)
         part = df.filter(F.col(chunk_col) == chunk).drop(chunk_col).join(stored, on=key, how="left_anti")
         part.write.mode("append").parquet(path)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for SQL users of this session without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
