@@ -3,7 +3,8 @@
 Distinct counts are computed by first reducing to one row per (month, plate)
 or (month, customer) with a flag per lot, then summing the flags.  That keeps
 each shuffle keyed by a high-cardinality key and avoids expanding every fact
-row once per distinct aggregate.
+row once per distinct aggregate; revenue and counts ride along with the plate
+reduction.
 """
 
 from __future__ import annotations
@@ -68,21 +69,37 @@ def _distinct_by_lot(rows: DataFrame, key: str, prefix: str, total: str, suffix:
 
 
 def wide_kpis(rows: DataFrame) -> DataFrame:
-    """One row per month: revenue, transactions, distinct plates and distinct customers per lot and in total."""
-    additive = rows.groupBy("snapshot_month").agg(
+    """One row per month: revenue, transactions, distinct plates and distinct customers per lot and in total.
+
+    Revenue and counts are first summed per (month, plate) together with the
+    per-lot plate flags, so one shuffle serves both; partial sums combine
+    exactly (a sum is NULL only when all its inputs are).  Customers need their
+    own (month, customer) reduction.
+    """
+    per_plate = rows.groupBy("snapshot_month", "plateno").agg(
         *[F.sum(F.when(_is(lot), F.col("revenue")).otherwise(F.lit(0))).alias(f"{p}_revenue") for lot, p in C.REPORTED_LOTS],
         F.sum("revenue").alias("total_revenue"),
         *[F.count_if(_is(lot)).alias(f"{p}_txn_count") for lot, p in C.REPORTED_LOTS],
         F.count(F.lit(1)).alias("total_txn_count"),
+        *[F.max(_is(lot).cast("int")).alias(f"_{p}") for lot, p in C.REPORTED_LOTS],
+    )
+    has_plate = F.col("plateno").isNotNull()
+    monthly = per_plate.groupBy("snapshot_month").agg(
+        *[F.sum(f"{p}_revenue").alias(f"{p}_revenue") for _, p in C.REPORTED_LOTS],
+        F.sum("total_revenue").alias("total_revenue"),
+        *[F.sum(f"{p}_txn_count").cast("bigint").alias(f"{p}_txn_count") for _, p in C.REPORTED_LOTS],
+        F.sum("total_txn_count").cast("bigint").alias("total_txn_count"),
+        *[
+            F.coalesce(F.sum(F.when(has_plate, F.col(f"_{p}"))), F.lit(0)).cast("bigint").alias(f"distinct_{p}_plateno")
+            for _, p in C.REPORTED_LOTS
+        ],
+        F.count_if(has_plate).alias("total_distinct_plateno"),
     )
-    plates = _distinct_by_lot(rows, "plateno", "distinct_", "total_distinct_plateno", "_plateno")
     customers = _distinct_by_lot(
         rows, "fk_parkingcustomer", "distinct_", "total_distinct_parkingcustomers", "_parkingcustomer"
     )
-    out = _join_month(_join_month(additive, plates), customers)
-    distinct_cols = [f"distinct_{p}_plateno" for _, p in C.REPORTED_LOTS] + ["total_distinct_plateno"]
-    distinct_cols += [f"distinct_{p}_parkingcustomer" for _, p in C.REPORTED_LOTS] + ["total_distinct_parkingcustomers"]
-    for c in distinct_cols:
+    out = _join_month(monthly, customers)
+    for c in [f"distinct_{p}_parkingcustomer" for _, p in C.REPORTED_LOTS] + ["total_distinct_parkingcustomers"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
     return out.select(*WIDE_KPI_COLUMNS)
 
@@ -104,11 +121,17 @@ AVERAGE_ORDER = ("t2_valet", "t1_valet", "t1_plaza", "t2_plaza")
 
 
 def long_kpis(rows: DataFrame) -> DataFrame:
-    """One row per month and lot that has kept rows: count, revenue, distinct plates and customers."""
+    """One row per month and lot that has kept rows: count, revenue, distinct plates and customers.
+
+    Counts and revenue are summed per (month, lot, plate) first, so the same
+    shuffle also yields the distinct plates; customers take their own reduction.
+    """
     keys = ["snapshot_month", LOT]
-    additive = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count"), F.sum("revenue").alias("revenue"))
-    plates = rows.filter(F.col("plateno").isNotNull()).select(*keys, "plateno").distinct().groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("distinct_plates")
+    per_plate = rows.groupBy(*keys, "plateno").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"))
+    additive = per_plate.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("txn_count"),
+        F.sum("r").alias("revenue"),
+        F.count_if(F.col("plateno").isNotNull()).alias("distinct_plates"),
     )
     customers = (
         rows.filter(F.col("fk_parkingcustomer").isNotNull())
@@ -117,16 +140,14 @@ def long_kpis(rows: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("distinct_customers"))
     )
-    out = additive
-    for other in (plates, customers):
-        o = other.withColumnRenamed("snapshot_month", "_m").withColumnRenamed(LOT, "_l")
-        out = out.join(o, out["snapshot_month"].eqNullSafe(o["_m"]) & (out[LOT] == o["_l"]), "left").drop("_m", "_l")
-    return out.select(
+    o = customers.withColumnRenamed("snapshot_month", "_m").withColumnRenamed(LOT, "_l")
+    out = additive.join(o, additive["snapshot_month"].eqNullSafe(o["_m"]) & (additive[LOT] == o["_l"]), "left")
+    return out.drop("_m", "_l").select(
         "snapshot_month",
         F.col(LOT).alias("parking_lot_location"),
         "txn_count",
         "revenue",
-        F.coalesce("distinct_plates", F.lit(0).cast("bigint")).alias("distinct_plates"),
+        "distinct_plates",
         F.coalesce("distinct_customers", F.lit(0).cast("bigint")).alias("distinct_customers"),
     )
 
