@@ -9,7 +9,7 @@ as the inputs; the tests compare each query with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside import constants as C
@@ -113,7 +113,7 @@ def approx_stay_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
     )
 
 
-def _hour_index(ts) -> "F.Column":
+def _hour_index(ts: Column) -> Column:
     """Hours since 1970-01-01 00:00 of a zone-less timestamp."""
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
 
@@ -170,30 +170,44 @@ def _movement_reasons(ev: DataFrame) -> DataFrame:
     return grouped.withColumn("reason", reason)
 
 
+def _expand_copies(grouped: DataFrame) -> DataFrame:
+    """One row per event copy with its reason: the first copy of a usable event is 'ok', later ones 'duplicate'."""
+    cols = [c for c in grouped.columns if c not in ("copies", "reason")]
+    firsts = grouped.filter(F.col("reason") == "ok").select(*cols, "reason")
+    repeats = grouped.select(
+        *cols,
+        F.when(F.col("reason") == "ok", F.lit("duplicate")).otherwise(F.col("reason")).alias("reason"),
+        F.when(F.col("reason") == "ok", F.col("copies") - 1).otherwise(F.col("copies")).alias("_n"),
+    ).filter(F.col("_n") > 0)
+    expanded = repeats.select(*cols, "reason", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i")).drop("_i")
+    return firsts.unionByName(expanded)
+
+
 def validated_movements(events: DataFrame) -> DataFrame:
     """Every gate event with its reason: invalid_plate, unknown_type, duplicate (a later copy) or ok."""
-    g = _movement_reasons(events)
-    # Copies beyond the first of an otherwise usable event are duplicates.
-    copies = F.when(F.col("reason") == "ok", F.col("copies") - 1).otherwise(F.col("copies"))
-    firsts = g.filter(F.col("reason") == "ok").drop("copies")
-    others = g.withColumn("reason", F.when(F.col("reason") == "ok", F.lit("duplicate")).otherwise(F.col("reason")))
-    others = others.withColumn("_n", copies).filter(F.col("_n") > 0)
-    repeated = others.select(*events.columns, "reason", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i")).drop("_i")
-    return firsts.select(*events.columns, "reason").unionByName(repeated)
+    return _expand_copies(_movement_reasons(events))
 
 
 def movement_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts per validation reason; unusable events are written to a quarantine table."""
-    ev = _gate(spark, root)
-    checked = validated_movements(ev)
-    replace_table(checked.filter(F.col("reason") != "ok"), table_path(spark, "quarantine", "gate_movements"))
-    counts = _movement_reasons(ev).groupBy("reason").agg(F.sum("copies").alias("_all"), F.count(F.lit(1)).alias("_groups"))
-    ok_rows = counts.filter(F.col("reason") == "ok").select(F.lit("ok").alias("reason"), F.col("_groups").alias("rows"))
-    dup_rows = counts.filter(F.col("reason") == "ok").select(
-        F.lit("duplicate").alias("reason"), (F.col("_all") - F.col("_groups")).alias("rows")
-    ).filter(F.col("rows") > 0)
-    bad_rows = counts.filter(F.col("reason") != "ok").select("reason", F.col("_all").alias("rows"))
-    return ok_rows.unionByName(dup_rows).unionByName(bad_rows)
+    """Row counts per validation reason; unusable events are written to a quarantine table.
+
+    The counts are observed on the grouped events while the quarantine table is
+    written, so the events are read and grouped once.
+    """
+    grouped = _movement_reasons(_gate(spark, root))
+    reason, copies = F.col("reason"), F.col("copies")
+    obs = Observation("movement_reasons")
+    observed = grouped.observe(
+        obs,
+        F.count_if(reason == "ok").alias("ok"),
+        F.coalesce(F.sum(F.when(reason == "ok", copies - 1)), F.lit(0)).alias("duplicate"),
+        F.coalesce(F.sum(F.when(reason == "invalid_plate", copies)), F.lit(0)).alias("invalid_plate"),
+        F.coalesce(F.sum(F.when(reason == "unknown_type", copies)), F.lit(0)).alias("unknown_type"),
+    )
+    replace_table(_expand_copies(observed).filter(reason != "ok"), table_path(spark, "quarantine", "gate_movements"))
+    counts = obs.get
+    rows = [(r, int(counts[r])) for r in ("ok", "duplicate", "invalid_plate", "unknown_type") if counts[r]]
+    return spark.createDataFrame(rows, "reason STRING, rows BIGINT")
 
 
 def cross_feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
