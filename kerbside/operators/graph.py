@@ -2,9 +2,12 @@
 
 Customers and plates are the two node sides and every bridge row is an edge.
 Labels start as each customer's own key and flow customer -> plate -> customer
-as minima until no label changes, so every component ends labelled with its
-smallest customer key.  Each round is two joins and two aggregations over
-(key, label) pairs; minima are combined inside each task before the shuffle,
+as minima, and each customer also takes its label's label (pointer jumping),
+until no label changes; every component ends labelled with its smallest
+customer key, in a number of rounds that grows with the logarithm of the
+longest chain rather than its length.  Each round is three joins and two
+aggregations over (key, label) pairs; minima are combined inside each task
+before the shuffle,
 so a customer with very many plates (a fleet account) does not gather its
 edges in one task.  Every round's labels are checkpointed to the shared
 checkpoint folder, which keeps lineage short and lets a lost executor recompute
@@ -29,14 +32,23 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """Label every ``left`` node with the smallest ``left`` key of its connected component.
 
     Returns columns ``left`` and ``group_id``.  Raises if the labels have not
-    settled after ``max_rounds`` rounds (a chain longer than twice that).
+    settled after ``max_rounds`` rounds.
     """
     _ensure_checkpoint_dir(edges)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     labels = e.groupBy("l").agg(F.min("l").alias("label")).checkpoint()
     for _ in range(max_rounds):
         right_labels = e.join(labels, on="l").groupBy("r").agg(F.min("label").alias("label"))
-        new = e.join(right_labels, on="r").groupBy("l").agg(F.min("label").alias("label")).checkpoint()
+        hop = e.join(right_labels, on="r").groupBy("l").agg(F.min("label").alias("label"))
+        # Pointer jumping: a customer also takes its label's label, which
+        # halves long chains each round.  Labels are customer keys, so every
+        # label has a row of its own.
+        parent = hop.select(F.col("l").alias("label"), F.col("label").alias("_up"))
+        new = (
+            hop.join(parent, on="label", how="left")
+            .select("l", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), on="l")
             .filter(F.col("label") != F.col("old"))
