@@ -17,6 +17,8 @@ from kerbside.functions.columns import key_month
 from kerbside.session import bounded_broadcast
 
 LOT = "carparklocation"
+# Type of a sum of money: a single-level sum of decimal(18,2) in Spark.
+MONEY_SUM = "decimal(28,2)"
 
 
 def reported_lots(dim_lot: DataFrame) -> DataFrame:
@@ -85,8 +87,8 @@ def wide_kpis(rows: DataFrame) -> DataFrame:
     )
     has_plate = F.col("plateno").isNotNull()
     monthly = per_plate.groupBy("snapshot_month").agg(
-        *[F.sum(f"{p}_revenue").alias(f"{p}_revenue") for _, p in C.REPORTED_LOTS],
-        F.sum("total_revenue").alias("total_revenue"),
+        *[F.sum(f"{p}_revenue").cast(MONEY_SUM).alias(f"{p}_revenue") for _, p in C.REPORTED_LOTS],
+        F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"),
         *[F.sum(f"{p}_txn_count").cast("bigint").alias(f"{p}_txn_count") for _, p in C.REPORTED_LOTS],
         F.sum("total_txn_count").cast("bigint").alias("total_txn_count"),
         *[
@@ -130,7 +132,7 @@ def long_kpis(rows: DataFrame) -> DataFrame:
     per_plate = rows.groupBy(*keys, "plateno").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"))
     additive = per_plate.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("txn_count"),
-        F.sum("r").alias("revenue"),
+        F.sum("r").cast(MONEY_SUM).alias("revenue"),
         F.count_if(F.col("plateno").isNotNull()).alias("distinct_plates"),
     )
     customers = (

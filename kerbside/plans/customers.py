@@ -148,7 +148,7 @@ _BAND_SQL = (
 
 VEHICLE_SEGMENTS_SQL = f"""
 SELECT carparklocation, make, {_BAND_SQL.format(v="clean_market_value")} AS value_band, count(*) AS transactions,
-       sum(revenue) AS revenue, avg(clean_market_value) AS mean_value
+       CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue, avg(clean_market_value) AS mean_value
 FROM ({VALUED_TRANSACTIONS_SQL}) t GROUP BY ALL
 """
 

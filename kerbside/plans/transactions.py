@@ -360,7 +360,7 @@ WHERE g."PlateNo" IN (SELECT DISTINCT "PlateNo" FROM gate_movements WHERE "Plate
 
 TRANSACTIONS_BY_SOURCE_MONTH_SQL = f"""
 SELECT source_system_name, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
-       count(*) AS txn_count, sum(revenue) AS revenue, count(DISTINCT license_plate_number) AS distinct_plates
+       count(*) AS txn_count, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue, count(DISTINCT license_plate_number) AS distinct_plates
 FROM ({PARKING_TRANSACTIONS_SQL}) t
 GROUP BY ALL
 """
@@ -368,7 +368,7 @@ GROUP BY ALL
 STAY_DURATION_BY_LOT_MONTH_SQL = f"""
 SELECT parking_lot_location, CAST(date_trunc('month', entry_time) AS DATE) AS month, count(*) AS stays,
        count(revenue) AS paid_stays, avg(duration_in_mins) AS avg_minutes, max(duration_in_mins) AS max_minutes,
-       sum(revenue) AS revenue
+       CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
 FROM ({MATCH_STAYS_SQL}) s GROUP BY ALL
 """
 
