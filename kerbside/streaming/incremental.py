@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, _parse_datatype_string
@@ -63,9 +64,20 @@ class PartitionedRecompute:
         self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = self.prepare(batch) if self.prepare else batch
-        rows = rows.withColumn(PART, self.part_of_row).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # The batch is used several times below; keep it for the handler's run.
+        rows = (
+            rows.withColumn(PART, self.part_of_row)
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            self._apply(rows)
+        finally:
+            rows.unpersist()
+
+    def _apply(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
         # The touched partitions are at most the number of partitions, a small bounded list.
         touched = [r[0] for r in rows.select(PART).distinct().collect()]
         if not touched:

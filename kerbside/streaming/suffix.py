@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -90,13 +91,21 @@ class SuffixRecompute:
         return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(self.order)])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        k = self.key
+        # The batch is used several times below; keep it for the handler's run.
         rows = (
-            batch.withColumn(BUCKET, plate_partition(k, self.partitions))
+            batch.withColumn(BUCKET, plate_partition(self.key, self.partitions))
             .withColumn(MONTH, month_cell(self.time))
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            self._apply(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        k = self.key
         # Touched buckets are at most the number of buckets, a small bounded list.
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
