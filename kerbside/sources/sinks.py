@@ -66,3 +66,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query for SQL users of this session without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def preview(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows in ``order``: a bounded look at a result (top-n per task, then merged)."""
+    return df.orderBy(*order).limit(n)
