@@ -159,6 +159,39 @@ def lot_occupancy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gate_booking_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking row with whether the gate feed shows a matched stay for it.
+
+    A booking is seen at the gate when a matched gate stay has the same plate
+    (white space removed, upper-cased) and enters on the booking's start day.
+    Unseen bookings point at no-shows or plates the gate camera misread.
+    Gate stays are reduced to distinct (plate, day) pairs before the join, so
+    a plate with very many stays does not multiply booking rows.
+    """
+    bookings = read_table(spark, root, "car_bookings")
+    stays = gate.match_stays(_gate(spark, root))
+    seen = (
+        stays.select(canonical_plate("license_plate_number").alias("plate"), F.to_date("entry_time").alias("day"))
+        .filter(F.col("day").isNotNull())
+        .distinct()
+        .withColumn("seen_at_gate", F.lit(True))
+    )
+    keyed = bookings.select(
+        "bookingref",
+        canonical_plate("carreg").alias("plate"),
+        F.to_date("startdate").alias("day"),
+        F.col("carpark_desc").alias("parking_lot_location"),
+    )
+    joined = keyed.join(seen, on=["plate", "day"], how="left")
+    return joined.select(
+        "bookingref",
+        F.col("plate").alias("license_plate_number"),
+        F.col("day").alias("entry_day"),
+        "parking_lot_location",
+        F.coalesce("seen_at_gate", F.lit(False)).alias("seen_at_gate"),
+    )
+
+
 def _movement_reasons(ev: DataFrame) -> DataFrame:
     """Gate events grouped by identical content, with the reason of the first copy and the copy count."""
     grouped = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -400,3 +433,15 @@ SELECT "PlateNo" AS plateno, CAST(count(*) AS DOUBLE) AS estimated_rows FROM gat
 WHERE "PlateNo" IS NOT NULL GROUP BY "PlateNo"
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM gate_movements)
 """
+
+GATE_BOOKING_RECONCILIATION_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT upper(regexp_replace(license_plate_number, '\\s+', '', 'g')) AS plate, CAST(entry_time AS DATE) AS day
+  FROM ({MATCH_STAYS_SQL}) s WHERE entry_time IS NOT NULL
+)
+SELECT b.bookingref, upper(regexp_replace(b.carreg, '\\s+', '', 'g')) AS license_plate_number,
+       CAST(b.startdate AS DATE) AS entry_day, b.carpark_desc AS parking_lot_location,
+       EXISTS (SELECT 1 FROM seen WHERE seen.plate = upper(regexp_replace(b.carreg, '\\s+', '', 'g'))
+               AND seen.day = CAST(b.startdate AS DATE)) AS seen_at_gate
+FROM car_bookings b
+"""

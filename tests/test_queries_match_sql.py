@@ -28,6 +28,10 @@ CASES = {
     "movement_validation": (transactions.movement_validation, transactions.MOVEMENT_VALIDATION_SQL),
     "cross_feed_duplicates": (transactions.cross_feed_duplicates, transactions.CROSS_FEED_DUPLICATES_SQL),
     "heavy_hitter_plates": (transactions.heavy_hitter_plates, transactions.HEAVY_HITTER_PLATES_SQL),
+    "gate_booking_reconciliation": (
+        transactions.gate_booking_reconciliation,
+        transactions.GATE_BOOKING_RECONCILIATION_SQL,
+    ),
 }
 
 ORDERED = {"monthly_snapshot", "plate_event_history"}
