@@ -42,3 +42,15 @@ def test_quotas_cap_each_lot_and_short_lots_keep_all(spark):
     }
     for lot, q in quotas.items():
         assert got.get(lot, 0) == min(q, eligible.get(lot, 0))
+
+
+def test_sample_is_the_same_under_any_partitioning(spark):
+    root = data_dir("sf0.01")
+    fact = spark.read.parquet(f"{root}/fact_parking.parquet")
+    dim = spark.read.parquet(f"{root}/dim_lot.parquet")
+    ids = []
+    for parts in (1, 7, 23):
+        shuffled = fact.repartition(parts, F.rand(parts))
+        sample = sampling_ops.sample_history(shuffled, dim, sampling.DEFAULT_RUN.replace(month=6), sampling.DEFAULT_RUN)
+        ids.append(sorted(r[0] for r in sample.select("transaction_id").collect()))
+    assert ids[0] == ids[1] == ids[2] and ids[0]
