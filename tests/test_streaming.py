@@ -6,7 +6,6 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from kerbside.plans import reports, transactions, vehicles as vehicle_plans
 from kerbside.streaming import jobs
