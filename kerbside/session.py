@@ -24,6 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/kerbside/lineage")
+
+
 def table_path(spark: SparkSession, layer: str, name: str) -> str:
     """Location of a table written by this library."""
     return f"{shared_dir(spark)}/kerbside/{layer}/{name}"

@@ -1,7 +1,11 @@
 """Households equal the connected components found by a plain union-find."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kerbside.operators.graph import bipartite_components
 
@@ -37,9 +41,16 @@ def test_components_equal_union_find(spark, pairs):
     assert got == union_find(pairs)
 
 
-def test_long_chain_settles(spark):
-    # Made-up chain of 64 customers, each sharing one plate with the next.
-    pairs = [(i, 1000 + i) for i in range(64)] + [(i + 1, 1000 + i) for i in range(63)]
+@pytest.mark.parametrize("order", ["random", "descending"])
+def test_long_chain_settles_in_few_rounds(spark, order, monkeypatch):
+    # Made-up chain of 2,000 customers, each sharing one plate with the next.
+    keys = list(range(2000))
+    random.Random(7).shuffle(keys) if order == "random" else keys.reverse()
+    pairs = [(k, i) for i, k in enumerate(keys)] + [(k, i - 1) for i, k in enumerate(keys) if i]
     df = spark.createDataFrame(pairs, "fk_parkingcustomer BIGINT, fk_parkingplatedata BIGINT")
-    got = {r[0]: r[1] for r in bipartite_components(df, "fk_parkingcustomer", "fk_parkingplatedata", max_rounds=12).collect()}
-    assert set(got.values()) == {0} and len(got) == 64
+    cuts = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a: cuts.append(1) or checkpoint(self, *a))
+    got = {r[0]: r[1] for r in bipartite_components(df, "fk_parkingcustomer", "fk_parkingplatedata").collect()}
+    assert set(got.values()) == {0} and len(got) == 2000
+    assert len(cuts) - 2 < 20
