@@ -41,7 +41,7 @@ def _factors(hashes: int) -> np.ndarray:
 
 
 def _key(minima: np.ndarray, size_class: int, number: int) -> np.ndarray:
-    return words.mix(minima + np.uint64(size_class * 1000 + number + 1) * words.MIX)
+    return words.mix(minima + np.uint64((size_class * 1000 + number + 1) * int(words.MIX) % (1 << 64)))
 
 
 def _item_rows(n: int, hashes: int):
