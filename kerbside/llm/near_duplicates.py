@@ -165,6 +165,8 @@ def ngram_jaccard_join(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("label", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "text_key", "grams")
     )
+    # Dealt out by block: the join above leaves whole groups together, which a large one would not survive.
+    pairs = pairs.repartition("label", "i", "j")
     links = pairs.groupBy("label", "i", "j").applyInPandas(_compare(similarity), "src string, dst string, links long").checkpoint()
     classes = connected_components(links).select(F.col("node").alias("text_key"), F.col("label").alias("class_key"))
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import words
-from kerbside.session import ensure_checkpoint_dir
+from kerbside.llm.storage import stored
 
 PHRASE = 8
 GROUP_SEGMENTS = 20_000
@@ -76,10 +76,14 @@ def _batched(rows: Iterator[tuple], columns: list[str], size: int = 2_000) -> It
         yield pd.DataFrame(held, columns=columns)
 
 
+def _order_id(doc_id) -> int:
+    return NO_ID if pd.isna(doc_id) else int(doc_id)
+
+
 def _anchor_lists(window: int, phrase: int):
     def run(frames):
         rows = (
-            (part["row_id"].iat[i], part["order_id"].iat[i], np.unique(anchors(codes, window, phrase)[0]).view(np.int64))
+            (part["row_id"].iat[i], _order_id(part["doc_id"].iat[i]), np.unique(anchors(codes, window, phrase)[0]).view(np.int64))
             for i, part, codes in _each_text(frames, window)
         )
         yield from _batched(rows, ["row_id", "order_id", "anchors"])
@@ -87,28 +91,34 @@ def _anchor_lists(window: int, phrase: int):
     return run
 
 
+def _listed_runs(frames, window: int, phrase: int):
+    """Runs of windows whose anchor the row lists: row number, order, word codes, anchor, first and last start."""
+    for i, part, codes in _each_text(frames, window):
+        found, first, last = anchors(codes, window, phrase)
+        known = np.isin(found, np.asarray(part["anchors"].iat[i], np.int64).view(np.uint64))
+        for anchor, a, b in zip(found[known].view(np.int64), first[known], last[known]):
+            yield part["row_id"].iat[i], _order_id(part["doc_id"].iat[i]), codes, int(anchor), int(a), int(b)
+
+
 def _segments(window: int, phrase: int):
-    """Segments of the anchors a row lists; for its heavy anchors, each suffix by the hash of its whole window."""
+    """The words under each run."""
 
-    def rows(frames):
-        for i, part, codes in _each_text(frames, window):
-            listed = np.asarray(part["anchors"].iat[i], np.int64).view(np.uint64)
-            heavy = np.asarray(part["heavy"].iat[i], bool)
-            own = part["row_id"].iat[i], part["order_id"].iat[i]
-            found, first, last = anchors(codes, window, phrase)
-            order = np.argsort(listed)
-            at = np.minimum(np.searchsorted(listed[order], found), len(listed) - 1)
-            known = listed[order][at] == found
-            whole = None
-            for anchor, a, b, is_heavy in zip(found[known], first[known], last[known], heavy[order][at][known]):
-                if is_heavy:
-                    whole = words.rolling(codes, window) if whole is None else whole
-                    yield *own, 0, int(a), None, whole[a : b + 1].view(np.int64)
-                else:
-                    yield *own, int(anchor.view(np.int64)), int(a), codes[a : b + window].tobytes(), None
+    def run(frames):
+        rows = ((r, o, anchor, a, codes[a : b + window].tobytes()) for r, o, codes, anchor, a, b in _listed_runs(frames, window, phrase))
+        yield from _batched(rows, ["row_id", "order_id", "anchor", "start", "codes"])
+
+    return run
+
+
+def _whole_windows(window: int, phrase: int):
+    """Each run's windows by the hash of all their words."""
 
     def run(frames):
-        yield from _batched(rows(frames), ["row_id", "order_id", "anchor", "start", "codes", "windows"])
+        rows = (
+            (r, o, a, words.rolling(codes[a : b + window], window).view(np.int64))
+            for r, o, codes, _, a, b in _listed_runs(frames, window, phrase)
+        )
+        yield from _batched(rows, ["row_id", "order_id", "start", "nodes"])
 
     return run
 
@@ -157,45 +167,39 @@ def _runs(starts: pd.DataFrame) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame, window: int = 50, group_segments: int = GROUP_SEGMENTS, phrase: int = PHRASE) -> DataFrame:
     """Runs of windows that also start in a document with a smaller ``doc_id``.
 
-    ``docs`` has ``row_id``, ``order_id`` (the number that orders documents)
-    and ``text``.  Returns ``row_id``, ``first`` and ``last``: windows starting
-    at words ``first`` to ``last`` repeat, so words ``first`` to
-    ``last + window - 1`` do.
+    ``docs`` has ``row_id``, ``doc_id`` and ``text``.  Returns ``row_id``,
+    ``first`` and ``last``: windows starting at words ``first`` to ``last``
+    repeat, so words ``first`` to ``last + window - 1`` do.
     """
-    listed = (
-        docs.mapInPandas(_anchor_lists(window, phrase), "row_id long, order_id long, anchors array<long>")
-        .select("row_id", "order_id", F.explode("anchors").alias("anchor"))
-        .checkpoint()
+    listed = stored(
+        docs.mapInPandas(_anchor_lists(window, phrase), "row_id long, order_id long, anchors array<long>").select(
+            "row_id", "order_id", F.explode("anchors").alias("anchor")
+        )
     )
-    shared = (
+    shared = stored(
         listed.groupBy("anchor")
         .agg(F.min("order_id").alias("a"), F.max("order_id").alias("b"), F.count("*").alias("rows"))
         .filter("a < b")
+        .select("anchor", "rows")
     )
-    rows = (
-        listed.join(shared.select("anchor", (F.col("rows") > group_segments).alias("heavy")), on="anchor")
-        .groupBy("row_id")
-        .agg(F.collect_set(F.struct("anchor", "heavy")).alias("found"))
-    )
-    segments = (
-        docs.join(rows, on="row_id")
-        .select("row_id", "order_id", "text", F.col("found.anchor").alias("anchors"), F.col("found.heavy").alias("heavy"))
-        .mapInPandas(
-            _segments(window, phrase),
-            "row_id long, order_id long, anchor long, start long, codes binary, windows array<long>",
-        )
-        .checkpoint()
-    )
-    light = segments.filter("codes IS NOT NULL")
-    groups = max(1, -(-light.count() // group_segments))
+
+    def texts(of: DataFrame) -> DataFrame:
+        """The texts that hold one of the anchors, with a list of those they hold."""
+        lists = listed.join(of.select("anchor"), on="anchor").groupBy("row_id").agg(F.collect_set("anchor").alias("anchors"))
+        return docs.join(lists, on="row_id")
+
+    light, heavy = shared.filter(F.col("rows") <= group_segments), shared.filter(F.col("rows") > group_segments)
+    groups = -(-(light.agg(F.sum("rows")).first()[0] or 1) // group_segments)
     from_trees = (
-        light.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-        .select("group", "row_id", "order_id", "start", "codes")
-        .groupBy("group")
+        texts(light)
+        .mapInPandas(_segments(window, phrase), "row_id long, order_id long, anchor long, start long, codes binary")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
         .applyInPandas(_subtree(window), "row_id long, first long, last long")
     )
-    nodes = segments.filter("codes IS NULL").select(
-        "row_id", "order_id", "start", F.posexplode("windows").alias("nth", "node")
+    nodes = (
+        texts(heavy)
+        .mapInPandas(_whole_windows(window, phrase), "row_id long, order_id long, start long, nodes array<long>")
+        .select("row_id", "order_id", "start", F.posexplode("nodes").alias("nth", "node"))
     )
     smallest = nodes.groupBy("node").agg(F.min("order_id").alias("smallest"))
     from_nodes = (
@@ -239,17 +243,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_segments:
     NULL and empty texts have no words.  Rows with equal ``doc_id`` don't
     remove each other's words, and rows without ``doc_id`` come last.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(
-        F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("order_id"), "text"
-    )
+    # All joins below shuffle the same three columns by row_id, so Spark moves the texts once.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
     spans = (
-        repeated_spans(rows.select("row_id", "order_id", "text"), window, group_segments)
+        repeated_spans(rows, window, group_segments)
         .groupBy("row_id")
         .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     )
-    return (
-        rows.drop("order_id")
-        .join(spans, on="row_id", how="left")
-        .mapInPandas(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
+    return rows.join(spans, on="row_id", how="left").mapInPandas(
+        _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
     )
