@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import words
-from kerbside.session import ensure_checkpoint_dir
+from kerbside.llm.storage import stored
+from kerbside.session import bounded_broadcast, ensure_checkpoint_dir
 
 MAP_BITS = 26
 
@@ -184,3 +185,9 @@ def contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containment:
         )
         .filter(F.col("containment") >= containment)
     )
+
+
+def without_items(docs: DataFrame, items: DataFrame, n: int = 5, containment: float = 0.8) -> DataFrame:
+    """Rows of ``docs`` that hold none of the items."""
+    found = stored(contained_items(docs, items, n, containment).select(F.col("text_id").alias("_text_id")).distinct())
+    return docs.join(bounded_broadcast(found, 1_000_000), F.xxhash64("text") == F.col("_text_id"), "left_anti")

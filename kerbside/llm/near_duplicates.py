@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import words
+from kerbside.llm.storage import stored
 from kerbside.operators.graph import connected_components, star_edges
-from kerbside.session import ensure_checkpoint_dir
+from kerbside.session import bounded_broadcast, ensure_checkpoint_dir
 
 BLOCK_NGRAMS = 400_000
 
@@ -127,6 +128,11 @@ def _compare(similarity: float):
     return run
 
 
+def text_key() -> Column:
+    """MD5 of the text, or NULL if it has no words."""
+    return F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.md5("text"))
+
+
 def ngram_jaccard_join(
     docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99999, block_ngrams: int = BLOCK_NGRAMS
 ) -> DataFrame:
@@ -134,7 +140,7 @@ def ngram_jaccard_join(
 
     Returns ``doc_id``, ``text_key`` (MD5 of the text), ``class_id`` (the
     smallest ``doc_id`` of the class), ``class_key`` (the class's smallest text
-    key), ``n_links`` (other texts with a Jaccard similarity of at least
+    key), ``first_key`` (the text key of the document ``class_id``), ``n_links`` (other texts with a Jaccard similarity of at least
     ``similarity``) and ``n_copies`` (rows with this very text), one row per
     input row.  Pairs below the threshold are never linked; a pair at the
     threshold is found with probability ``recall``, closer ones more surely.
@@ -170,15 +176,17 @@ def ngram_jaccard_join(
     links = pairs.groupBy("label", "i", "j").applyInPandas(_compare(similarity), "src string, dst string, links long").checkpoint()
     classes = connected_components(links).select(F.col("node").alias("text_key"), F.col("label").alias("class_key"))
 
-    worded_key = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.md5("text"))
-    keyed = rows.select("doc_id", worded_key.alias("text_key"))
+    keyed = rows.select("doc_id", text_key().alias("text_key"))
     copies = keyed.filter("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     found = (
         copies.join(classes, on="text_key", how="left")
         .join(links.groupBy(F.col("src").alias("text_key")).agg(F.sum("links").alias("n_links")), on="text_key", how="left")
         .withColumn("class_key", F.coalesce("class_key", "text_key"))
     )
-    smallest = found.groupBy("class_key").agg(F.min("first_id").alias("class_id"))
+    first = F.min(F.struct(F.col("first_id").isNull().alias("last"), "first_id", "text_key"))
+    smallest = found.groupBy("class_key").agg(first.alias("first")).select(
+        "class_key", F.col("first.first_id").alias("class_id"), F.col("first.text_key").alias("first_key")
+    )
     found = found.join(smallest, on="class_key").withColumnRenamed("text_key", "_key")
     # Rows without words match nothing; a key of their own spreads them over the tasks.
     return keyed.join(
@@ -188,6 +196,27 @@ def ngram_jaccard_join(
         "text_key",
         F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         "class_key",
+        "first_key",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
     )
+
+
+def one_of_each_class(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Rows of ``docs`` with one document left of each class of near copies, the one with the smallest ``doc_id``.
+
+    Rows without words stay.  Of repeated rows one stays.
+    """
+    found = stored(ngram_jaccard_join(docs, n, similarity).select("doc_id", "text_key", "class_id", "first_key"))
+    first = F.col("text_key").isNull() | (F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("first_key")))
+    names = F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")
+    copies = found.filter(~first).select(*names).distinct()
+    repeated = found.filter(first & F.col("text_key").isNotNull()).groupBy(*names).count().filter("count > 1").drop("count")
+    keyed = docs.withColumn("_text_key", text_key())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    kept = keyed.join(bounded_broadcast(copies, 200_000), same, "left_anti")
+    if not repeated.isEmpty():
+        repeated = stored(repeated)
+        once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+        kept = kept.join(repeated, same, "left_anti").union(once)
+    return kept.drop("_text_key")

@@ -8,15 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import fingerprints, token_files
+from kerbside.llm import fingerprints, language_model, token_files
 from kerbside.llm.decontamination import contained_items
 from kerbside.llm.mixing import mix_sizes
 from kerbside.llm.near_duplicates import ngram_jaccard_join
+from kerbside.llm.page_text import extract_main_text
 from kerbside.llm.repeated_passages import remove_repeated_passages
 from kerbside.llm.sharding import shard_documents
+from kerbside.llm.toxicity import fit_toxicity, toxicity
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 END_ID = 2
@@ -27,6 +29,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a row belongs to the fold that no model learns from; rows without ``doc_id`` don't."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))
+
+
 def shard_placement(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document."""
     docs = read(spark, root, "documents").select("doc_id", "source", "lang", "n_chars")
@@ -83,3 +90,34 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies of each document, and its number of links."""
     return ngram_jaccard_join(read(spark, root, "documents")).select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a language model learned from six sevenths of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    training = docs.filter(~held_out(7, 2))
+    counts = language_model.count_words(training)
+    vocabulary = language_model.vocabulary(counts)
+    model = language_model.fit_language_model(training, vocabulary)
+    return language_model.score_texts(docs, counts, vocabulary, model).select(
+        "doc_id",
+        held_out(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four fifths of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    machine = fit_toxicity(docs, read(spark, root, "labels").filter(~held_out(5, 0)))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity(docs, machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_main_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
