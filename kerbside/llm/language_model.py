@@ -230,10 +230,14 @@ def train(model: Model, v: Vocabulary, batches: Iterator[tuple[np.ndarray, np.nd
 
 def log_probabilities(model: Model, cls: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """Natural log of the probability of each word's class, normalised over all classes."""
-    scores = Context(model, cls, begin).vector @ model.out.T + model.bias
-    top = scores.max(1, keepdims=True)
-    own = scores[np.arange(len(cls)), cls] - top[:, 0]
-    return own - np.log(np.exp(scores - top).sum(1))
+    scores = Context(model, cls, begin).vector @ model.out.T
+    scores += model.bias
+    own = scores[np.arange(len(cls)), cls]
+    if scores.max(initial=0) > 80:  # beyond the range of exp in single precision
+        top = scores.max(1)
+        scores -= top[:, None]
+        own = own - top
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(model.bias), scores.dtype))
 
 
 def _batches(frames, v: Vocabulary, numbers: Numbers) -> Iterator[tuple]:

@@ -31,7 +31,7 @@ from kerbside.llm import words
 from kerbside.llm.storage import stored
 
 PHRASE = 8
-GROUP_SEGMENTS = 20_000
+GROUP_SEGMENTS = 20_000  # the most of one anchor; groups of several anchors aim at a tenth
 PLACES = 1 << 24
 NO_ID = np.iinfo(np.int64).max
 
@@ -189,7 +189,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, group_segments: int = GROU
         return docs.join(lists, on="row_id")
 
     light, heavy = shared.filter(F.col("rows") <= group_segments), shared.filter(F.col("rows") > group_segments)
-    groups = -(-(light.agg(F.sum("rows")).first()[0] or 1) // group_segments)
+    groups = -(-10 * (light.agg(F.sum("rows")).first()[0] or 1) // group_segments)
     from_trees = (
         texts(light)
         .mapInPandas(_segments(window, phrase), "row_id long, order_id long, anchor long, start long, codes binary")
