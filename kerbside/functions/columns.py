@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside import constants as C
 
-_WHITESPACE = r"\s+"
+_WHITESPACE = r"(?U)\s+"  # Unicode white space, such as non-breaking spaces, too
 
 
 def col(c: Column | str) -> Column:

@@ -77,13 +77,13 @@ def first_usable_state(responses: DataFrame, states: DataFrame) -> DataFrame:
     Columns: plate, state, vin, priority (NULL when no state answered).
     """
     parsed = responses.select(strip_whitespace("plate").alias("plate"), "state", "status", decode_fields("body").alias("_f"))
-    ranked = parsed.join(states, on="state", how="inner")
-    usable = F.when(is_usable_decode("status", F.col("_f")), F.struct("priority", "state", F.col("_f")["vin"].alias("vin")))
+    ranked = parsed.join(states, on="state", how="left")  # other states never win, but their plates stay
+    usable = F.when(F.col("priority").isNotNull() & is_usable_decode("status", F.col("_f")), F.struct("priority", "state", F.col("_f")["vin"].alias("vin")))
     best = ranked.groupBy("plate").agg(F.min(usable).alias("best"))
     return best.select(
         "plate",
         F.coalesce(F.col("best")["state"], F.lit("")).alias("state"),
-        F.coalesce(F.col("best")["vin"], F.lit("")).alias("vin"),
+        F.when(F.col("best").isNull(), "").otherwise(F.col("best")["vin"]).alias("vin"),
         F.col("best")["priority"].alias("priority"),
     )
 

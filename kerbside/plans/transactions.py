@@ -146,7 +146,9 @@ def lot_occupancy(spark: SparkSession, root: str) -> DataFrame:
     )
     span = per_hour.groupBy("lot").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
     grid = span.select("lot", F.explode(F.sequence("lo", "hi")).alias("h"))
-    dense = grid.join(per_hour, on=["lot", "h"], how="left")
+    # Stays without a lot are a group of their own.
+    found = per_hour.select(F.col("lot").alias("_lot"), F.col("h").alias("_h"), "delta", "arrivals")
+    dense = grid.join(found, F.col("lot").eqNullSafe(F.col("_lot")) & (F.col("h") == F.col("_h")), "left").drop("_lot", "_h")
     w = Window.partitionBy("lot").orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     occ = dense.withColumn("cars_on_site", F.sum(F.coalesce("delta", F.lit(0))).over(w))
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("h") / 24).cast("int"))

@@ -4,7 +4,7 @@ after the chunk's keys are checked against what is already stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -43,21 +43,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """Read the table at ``path`` with ``schema``; an empty frame when nothing is stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def append_chunks(df: DataFrame, path: str, key: str, chunk_col: str, schema: StructType | str) -> None:
+def append_chunks(df: DataFrame, path: str, key: str, chunk_col: str, schema: StructType | str, run: Column) -> None:
     """Append ``df`` to the table at ``path`` one chunk at a time, skipping stored keys.
 
     ``chunk_col`` numbers the chunks.  Each chunk is written only with the
     ``key`` values not yet in the table, so a restart after a crash resumes
-    where it stopped and never writes a key twice.
+    where it stopped and never writes a key twice.  ``run`` tells this run's
+    stored rows from those of other runs, which may hold the same keys.
     """
     spark = df.sparkSession
     chunks = [r[0] for r in df.select(chunk_col).distinct().orderBy(chunk_col).collect()]
     for chunk in chunks:
-        stored = read_or_empty(spark, path, schema).select(key)
+        stored = read_or_empty(spark, path, schema).filter(run).select(key)
         part = df.filter(F.col(chunk_col) == chunk).drop(chunk_col).join(stored, on=key, how="left_anti")
         part.write.mode("append").parquet(path)
 

@@ -57,19 +57,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_file(root, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; raises if nothing is there.  Works on every file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Stream the files of table ``name`` that land in ``folder``.
 
-    ``glob`` selects the table's files inside the folder (by default the single
-    ``<name>.parquet`` file).  Files are picked up once each, oldest first;
+    ``glob`` selects the table's files inside the folder.  Without it, the table
+    is ``<name>.parquet``, one file or a folder of part files; it must exist.  Files are picked up once each, oldest first;
     ``max_files`` bounds the files per micro-batch.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", glob or f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if glob is None and _is_folder(spark, table_file(folder, name)):
+        folder = table_file(folder, name)
+    else:
+        reader = reader.option("pathGlobFilter", glob or f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)

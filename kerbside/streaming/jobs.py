@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from kerbside.operators import feeds, gate, reporting, vehicles
 from kerbside.operators.photos import READS_SCHEMA
 from kerbside.session import stream_state_path
-from kerbside.sources.csv_reads import RAW_CELLS, bind_by_header, raw_csv_reader, with_row_place
+from kerbside.sources.csv_reads import bind_by_header, line_reader, with_row_place
 from kerbside.sources.sinks import read_or_empty
 from kerbside.sources.tables import SCHEMAS, read_table, read_table_stream
 from kerbside import constants as C
@@ -164,7 +164,7 @@ class _BindReads:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bound = bind_by_header(with_row_place(batch), READS_SCHEMA, RAW_CELLS).withColumn(
+        bound = bind_by_header(with_row_place(batch), READS_SCHEMA).withColumn(
             "_batch", F.lit(batch_id).cast("long")
         )
         bound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(self.path)
@@ -178,10 +178,10 @@ def ingest_reads(spark: SparkSession, folder: str, max_files: int | None = None)
     batch replaces its own rows.
     """
     state = stream_state_path(spark, "plate_reads", folder)
-    reader = raw_csv_reader(spark, RAW_CELLS, stream=True)
+    reader = line_reader(spark, stream=True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    raw = reader.csv(folder).select("*", "_metadata")
+    raw = reader.load(folder).select("*", "_metadata")
     _run(raw.writeStream.foreachBatch(_BindReads(f"{state}/table")), f"{state}/checkpoint")
     schema = _schema(READS_SCHEMA + ", _batch BIGINT")
     return read_or_empty(spark, f"{state}/table", schema).drop("_batch")

@@ -4,11 +4,14 @@ import datetime as dt
 from collections import Counter
 
 from kerbside.plans import transactions
+import pytest
+
 from tests.conftest import data_dir
 
 
-def test_occupancy_equals_hourly_count(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_occupancy_equals_hourly_count(spark, scale):
+    root = data_dir(scale)
     stays = transactions.match_stays(spark, root).collect()
     want_cars, want_arrivals = Counter(), Counter()
     for s in stays:
