@@ -79,24 +79,26 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, kept: int = 1024, rank: int
     log-likelihood gain above ``least``.
     """
     labels = labels.astype(np.float32)
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    flat = np.concatenate(texts) if texts else np.zeros(0, np.int32)
     n, n1 = len(labels), labels.sum()
     if not 0 < n1 < n:  # one label only: a constant
         return Machine({}, float(np.log((n1 + 0.5) / (n - n1 + 0.5))), np.zeros(0), np.zeros((0, rank)))
-    with_1 = np.bincount(flat, labels[rows], 1 << BITS)
-    with_any = np.bincount(flat, minlength=1 << BITS)
+    with_1, with_any = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int32)
+    for found, label in zip(texts, labels):  # the terms of a text are distinct
+        with_any[found] += 1
+        if label:
+            with_1[found] += 1
     # Likelihood ratio of "the term says something about the label" against "it doesn't".
     a, b = with_1 + 0.5, with_any - with_1 + 0.5
     share = a / (a + b)
     gain = with_any * (share * np.log(share * n / n1) + (1 - share) * np.log((1 - share) * n / (n - n1)))
     chosen = np.argsort(-np.where(with_any >= 3, gain, 0), kind="stable")[:kept]
     number = {int(t): i for i, t in enumerate(chosen) if with_any[t] >= 3 and gain[t] > least}
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, np.int32)
     place[list(number)] = list(number.values())
-    known = place[flat] >= 0
     x = np.zeros((n, max(1, len(number))), np.float32)
-    x[rows[known], place[flat[known]]] = 1
+    for row, found in zip(x, texts):
+        at = place[found]
+        row[at[at >= 0]] = 1
 
     rng = np.random.default_rng(3)
     params = [np.array([np.log(n1 / (n - n1))]), np.zeros(x.shape[1]), rng.normal(0, 0.05, (x.shape[1], rank))]
