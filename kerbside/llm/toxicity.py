@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import words
+from kerbside.llm.storage import stored
 
 BITS = 20
 PUNCTUATION = b".,;:!?\"'()[]{}<>|*_-/\\#%&$"
@@ -72,33 +73,15 @@ class Machine:
         return 1 / (1 + float(np.exp(-np.clip(margin, -30, 30))))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, kept: int = 1024, rank: int = 8, least: float = 4.0) -> Machine:
-    """Fit the machine on the terms of labelled texts.
-
-    It has at most ``kept`` terms, each in three texts or more and with a
-    log-likelihood gain above ``least``.
-    """
+def fit(texts: list[np.ndarray], labels: np.ndarray, number: dict[int, int], rank: int = 8) -> Machine:
+    """Fit the machine on labelled texts, each given by the numbers of its terms."""
     labels = labels.astype(np.float32)
-    n, n1 = len(labels), labels.sum()
+    n, n1 = len(labels), float(labels.sum())
     if not 0 < n1 < n:  # one label only: a constant
         return Machine({}, float(np.log((n1 + 0.5) / (n - n1 + 0.5))), np.zeros(0), np.zeros((0, rank)))
-    with_1, with_any = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int32)
-    for found, label in zip(texts, labels):  # the terms of a text are distinct
-        with_any[found] += 1
-        if label:
-            with_1[found] += 1
-    # Likelihood ratio of "the term says something about the label" against "it doesn't".
-    a, b = with_1 + 0.5, with_any - with_1 + 0.5
-    share = a / (a + b)
-    gain = with_any * (share * np.log(share * n / n1) + (1 - share) * np.log((1 - share) * n / (n - n1)))
-    chosen = np.argsort(-np.where(with_any >= 3, gain, 0), kind="stable")[:kept]
-    number = {int(t): i for i, t in enumerate(chosen) if with_any[t] >= 3 and gain[t] > least}
-    place = np.full(1 << BITS, -1, np.int32)
-    place[list(number)] = list(number.values())
     x = np.zeros((n, max(1, len(number))), np.float32)
     for row, found in zip(x, texts):
-        at = place[found]
-        row[at[at >= 0]] = 1
+        row[found] = 1
 
     rng = np.random.default_rng(3)
     params = [np.array([np.log(n1 / (n - n1))]), np.zeros(x.shape[1]), rng.normal(0, 0.05, (x.shape[1], rank))]
@@ -119,31 +102,63 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, kept: int = 1024, rank: int
     return Machine(number, float(params[0][0]), params[1], params[2])
 
 
-def _term_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    found = Terms()
+def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of this task that hold each term, by label; term -1 counts all texts."""
+    found, counts, every = Terms(), np.zeros((2, 1 << BITS), np.int32), [0, 0]
     for part in words.slices(frames):
-        yield pd.DataFrame({"label": part["label"], "terms": [found.of(t).tobytes() for t in part["text"]]})
+        for text, label in zip(part["text"], part["label"]):
+            counts[label, found.of(text)] += 1
+            every[label] += 1
+    at = np.flatnonzero(counts.any(0))
+    yield pd.DataFrame({"term": [-1, *at], "with_0": [every[0], *counts[0, at]], "with_1": [every[1], *counts[1, at]]})
+
+
+def _term_rows(number: dict[int, int]):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Terms(number)
+        for part in words.slices(frames):
+            yield pd.DataFrame({"label": part["label"], "terms": [found.of(t).tobytes() for t in part["text"]]})
+
+    return run
+
+
+def telling_terms(counts: DataFrame, n0: int, n1: int, kept: int, least: float) -> list[int]:
+    """The terms that say most about the label, by log-likelihood gain over its overall share."""
+    a, b = F.col("with_1") + 0.5, F.col("with_0") + 0.5
+    share, overall = a / (a + b), n1 / (n0 + n1)
+    gain = (F.col("with_0") + F.col("with_1")) * (share * F.log(share / overall) + (1 - share) * F.log((1 - share) / (1 - overall)))
+    best = counts.filter((F.col("term") >= 0) & (F.col("with_0") + F.col("with_1") >= 3)).withColumn("gain", gain)
+    return [r[0] for r in best.filter(F.col("gain") > least).orderBy(F.desc("gain"), "term").limit(kept).select("term").collect()]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 20_000) -> Machine:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 20_000, kept: int = 1024, least: float = 4.0
+) -> Machine:
     """Learn from the labelled rows of ``docs``.
 
     ``labels`` has ``doc_id`` and the column ``label`` of 0 and 1; rows without
     a label are left out, and repeated ones count once, with the highest label.
     About ``sample`` labelled documents are used, chosen by a hash of
-    ``doc_id``; that bounds what the driver holds.
+    ``doc_id``.  The model has at most ``kept`` terms, each in three texts or
+    more and with a log-likelihood gain above ``least``; only these reach the
+    driver.
     """
-    known = labels.groupBy("doc_id").agg(F.max(label).alias("label")).filter("doc_id IS NOT NULL AND label IS NOT NULL")
+    known = labels.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).filter("doc_id IS NOT NULL AND label IN (0, 1)")
     total = known.count()
     share = min(1.0, sample / total) if total else 1.0
     chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), on="doc_id")
-        .mapInPandas(_term_rows, "label int, terms binary")
-        .toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), on="doc_id")
+    counts = stored(
+        rows.mapInPandas(_term_counts, "term int, with_0 long, with_1 long")
+        .groupBy("term")
+        .agg(F.sum("with_0").alias("with_0"), F.sum("with_1").alias("with_1"))
     )
-    return fit([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy())
+    every = counts.filter("term = -1").first()
+    n0, n1 = (every["with_0"], every["with_1"]) if every else (0, 0)
+    terms_ = telling_terms(counts, n0, n1, kept, least) if n0 and n1 else []
+    number = {t: i for i, t in enumerate(terms_)}
+    found = rows.mapInPandas(_term_rows(number), "label int, terms binary").toPandas()
+    return fit([np.frombuffer(t, np.int32) for t in found["terms"]], found["label"].to_numpy(), number)
 
 
 def toxicity(docs: DataFrame, machine: Machine, text: str = "text") -> Column:
