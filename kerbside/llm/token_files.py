@@ -10,8 +10,10 @@ reach both.
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,44 +34,61 @@ LAYOUT = {
     "parquet.dictionary.page.size": str(2 << 20),
     **{f"parquet.enable.dictionary#{c}": "false" for c in ("doc_id", "file_start", "n_tokens")},
 }
-#: White space beside a space: there the tokenizer may split elsewhere than before the space.
-IRREGULAR = re.compile(r" \s|\s ")
+#: Latin and Cyrillic letters, all of them letters to any version of Unicode.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ"
+#: A word with the space before it, other characters with the letters after them, or white space.
+PIECE = re.compile(rf" ?[{LETTERS}]+| ?[^\s{LETTERS}]+[{LETTERS}]*|\s", re.ASCII)
+#: Where the tokenizer may split elsewhere than between those pieces.
+IRREGULAR = re.compile(rf"\s\s|[^\x00-\x7f{LETTERS}]", re.ASCII)
 
 
 class Encoder:
-    """Ids of whole texts as little-endian 32-bit numbers.
+    """Ids of whole texts as 32-bit numbers.
 
-    A byte-level tokenizer always splits before a single space between two
-    words, so each word with its space is encoded once and remembered.
+    A byte-level tokenizer always splits after a run of letters and around
+    single white space, so each such piece is encoded once and remembered.
+    Texts with other alphabets, doubled white space or the tokenizer's special
+    tokens are encoded as a whole.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.most = most
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, text: str) -> list[str] | None:
+        if IRREGULAR.search(text) or any(s in text for s in self.special):
+            return None
+        return PIECE.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        regular = ["\0" not in t and not IRREGULAR.search(t) for t in texts]
-        parts = [t.replace(" ", "\0 ").split("\0") if r else None for t, r in zip(texts, regular)]
+        parts = [self._pieces(t) for t in texts]
         if len(self.known) > self.most:
             self.known.clear()
-        new = list({x for p in parts if p is not None for x in p} - self.known.keys())
+        new = list(set().union(*(p for p in parts if p is not None)).difference(self.known))
         self.known.update(zip(new, self._ids(new)))
         whole = iter(self._ids([t for t, p in zip(texts, parts) if p is None]))
         return [next(whole) if p is None else b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, kept with its memory from task to task."""
+    return Encoder(path)
+
+
 def _encode(path: str, end_id: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, start = Encoder(path), 0
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, start = _encoder(path), 0
+        end = array("i", [end_id]).tobytes()
         for part in words.slices(frames, chars=2_000_000):
-            ids = [np.frombuffer(x + end, "<i4") for x in encoder.encode(part["text"].tolist())]
+            ids = [np.frombuffer(x + end, np.int32) for x in encoder.encode(part["text"].tolist())]
             n = np.array([len(x) for x in ids], np.int64)
             yield pd.DataFrame({"doc_id": part["doc_id"], "file_start": start + np.cumsum(n) - n, "n_tokens": n, "ids": ids})
             start += int(n.sum())

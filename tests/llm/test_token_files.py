@@ -16,7 +16,7 @@ TRICKY = [" a", "a ", "a  b", "a \n b", "a\n\nb c", "it's 12 o'clock 's", "x y
 
 def test_encoder_equals_the_library():
     rng = random.Random(6)
-    texts = TRICKY + [t or "" for t in ODD] + ["".join(rng.choice("ab'1 .\n\t é ") for _ in range(60)) for _ in range(2_000)]
+    texts = TRICKY + [t or "" for t in ODD] + ["".join(rng.choice("abs'1 .,\n\téЖ²— \u2003") for _ in range(60)) for _ in range(2_000)]
     tokenizer = Tokenizer.from_file(PATH)
     import numpy as np
 
