@@ -4,9 +4,10 @@ A repeated passage is an inner node, at least ``window`` words deep, of the
 suffix tree of all documents.  That tree is built in pieces that fit a task:
 
 1. Every window of ``window`` words has an anchor: the leftmost of its k-word
-   phrases with the smallest hash.  Equal windows have equal anchors at the
-   same place.  Counting the documents of each anchor leaves only the parts of
-   the texts that can repeat.
+   phrases with the smallest hash, lengthened to more than half the window on
+   the side where the window is longer.  Equal windows have equal anchors at
+   the same place.  Counting the documents of each anchor leaves only the parts
+   of the texts that can repeat; common short lines don't.
 2. The suffixes that start there are dealt out by anchor phrase, neighbours
    together as one segment, and the anchors are packed into groups of bounded
    size.  Each group builds its subtree: suffixes are ranked by prefixes of
@@ -37,7 +38,12 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def anchors(codes: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash of each run of windows that share one, and the run's first and last window start."""
+    """Anchor hash of each run of windows that share one, and the run's first and last window start.
+
+    A window that starts at most ``before`` words ahead of its phrase holds
+    the ``window - before`` words from the phrase on; any other one holds the
+    phrase and the ``before + 1`` words ahead of it.
+    """
     if len(codes) > PLACES:  # overlapping blocks, so that a place always fits its bits
         step = PLACES - window + 1
         parts = [(i, anchors(codes[i : i + PLACES], window, phrase)) for i in range(0, len(codes) - window + 1, step)]
@@ -51,8 +57,14 @@ def anchors(codes: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, np
     if size < width:
         low = np.minimum(low[: size - width], low[width - size :])
     place = (low & np.uint64(PLACES - 1)).astype(np.int64)
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return grams[place[first]], first, np.append(first[1:], len(low)) - 1
+    before = (window - phrase) // 2
+    ahead = place - np.arange(len(place)) > before
+    first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (ahead[1:] != ahead[:-1])))
+    place, ahead = place[first], ahead[first]
+    found = np.empty(len(first), np.uint64)
+    found[~ahead] = words.rolling(codes, window - before)[place[~ahead]]
+    found[ahead] = words.rolling(codes, before + 1 + phrase)[place[ahead] - before - 1]
+    return found, first, np.append(first[1:], len(low)) - 1
 
 
 def _each_text(frames: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
@@ -83,7 +95,7 @@ def _order_id(doc_id) -> int:
 def _anchor_lists(window: int, phrase: int):
     def run(frames):
         rows = (
-            (part["row_id"].iat[i], _order_id(part["doc_id"].iat[i]), np.unique(anchors(codes, window, phrase)[0]).view(np.int64))
+            (part["row_id"].iat[i], _order_id(part["doc_id"].iat[i]), anchors(codes, window, phrase)[0].view(np.int64))
             for i, part, codes in _each_text(frames, window)
         )
         yield from _batched(rows, ["row_id", "order_id", "anchors"])
