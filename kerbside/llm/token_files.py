@@ -11,6 +11,7 @@ reach both.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import uuid
 from array import array
@@ -80,6 +81,7 @@ class Encoder:
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
     """The encoder of a Python worker, kept with its memory from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return Encoder(path)
 
 
