@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from kerbside.functions.columns import date_from_key, date_key, key_month
 from kerbside.operators import reporting, sampling, vehicles
 from kerbside.plans.reports import HISTORY_FIRST_RUN, HISTORY_LAST_RUN, VEHICLE_VALUES_SQL, _sample_history_sql
 from kerbside.session import bounded_broadcast, table_path
-from kerbside.sources.sinks import create_empty_table, read_or_empty, replace_partitions
+from kerbside.sources.sinks import create_empty_table, replace_partitions, replace_table
 from kerbside.sources.tables import read_table
 
 LOG = logging.getLogger("kerbside")
@@ -23,9 +24,9 @@ LOG = logging.getLogger("kerbside")
 DEFAULT_RUN = dt.date(2025, 12, 1)
 
 
-def history_path(spark: SparkSession) -> str:
-    """Sample history table, partitioned by run date."""
-    return table_path(spark, "bronze", "monthly_txn_sample")
+def history_path(spark: SparkSession, root: str) -> str:
+    """Sample history table of the input folder ``root``, partitioned by the month of the run."""
+    return f"{table_path(spark, 'bronze', 'monthly_txn_sample')}/{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
 def _fact_and_lots(spark: SparkSession, root: str):
@@ -35,15 +36,13 @@ def _fact_and_lots(spark: SparkSession, root: str):
 def monthly_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN, seed: int = 0) -> DataFrame:
     """Draw last month's per-lot sample and replace the run's month in the sample history.
 
-    A rerun for the same run date replaces the same partition, so it adds
-    nothing.  Reports ``Inserted <n> rows for [<start>,<end>)`` in the log and
+    A rerun in the same month replaces the same partition, so it adds nothing,
+    and one that finds no transactions leaves it empty.  Reports ``Inserted <n> rows for [<start>,<end>)`` in the log and
     in the load-log table, one row per run date.
     """
     fact, dim_lot = _fact_and_lots(spark, root)
     sample = sampling.monthly_sample(fact, dim_lot, as_of, seed)
-    path = history_path(spark)
-    replace_partitions(sample, path, ["import_date"])
-    stored = read_or_empty(spark, path, sampling.SAMPLE_SCHEMA).filter(F.col("import_date") == F.lit(as_of))
+    stored = replace_table(sample, f"{history_path(spark, root)}/run_month={as_of:%Y-%m}")
     start = sampling.add_months(sampling.month_floor(as_of), -1)
     message = sampling.load_message(stored.count(), start, sampling.month_floor(as_of))
     LOG.info(message)
@@ -54,7 +53,7 @@ def monthly_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN,
 
 def empty_sample_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the sample history table, empty and typed like a sample, unless it exists; returns no rows."""
-    create_empty_table(spark, history_path(spark), sampling.SAMPLE_SCHEMA, partition_by=["import_date"])
+    create_empty_table(spark, history_path(spark, root), sampling.SAMPLE_SCHEMA, partition_by=["import_date"])
     return spark.createDataFrame([], sampling.SAMPLE_SCHEMA)
 
 
@@ -63,7 +62,7 @@ def pooled_month_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
 
     Creates the sample history table first when it is absent.
     """
-    create_empty_table(spark, history_path(spark), sampling.SAMPLE_SCHEMA, partition_by=["import_date"])
+    create_empty_table(spark, history_path(spark, root), sampling.SAMPLE_SCHEMA, partition_by=["import_date"])
     fact, dim_lot = _fact_and_lots(spark, root)
     return sampling.pooled_month_sample(fact, dim_lot, as_of, seed)
 

@@ -13,19 +13,39 @@ def test_rerun_replaces_the_month_and_logs_the_load(spark):
     root = data_dir("sf0.01")
     first = sampling.monthly_sample(spark, root).count()
     again = sampling.monthly_sample(spark, root).count()
-    history = read_or_empty(spark, sampling.history_path(spark), sampling_ops.SAMPLE_SCHEMA)
+    history = read_or_empty(spark, sampling.history_path(spark, root), sampling_ops.SAMPLE_SCHEMA)
     assert first == again == history.filter(F.col("import_date") == F.lit(sampling.DEFAULT_RUN)).count()
     log = spark.read.parquet(table_path(spark, "bronze", "monthly_txn_sample_load_log"))
     messages = [r.message for r in log.filter(F.col("run_date") == F.lit(sampling.DEFAULT_RUN)).collect()]
     assert messages == [f"Inserted {first} rows for [2025-11-01,2025-12-01)"]
 
 
+def test_runs_of_one_month_replace_each_other_also_when_empty(spark, tmp_path):
+    root, other = data_dir("sf0.01"), str(tmp_path)
+    for name in ("fact_parking", "dim_lot"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        (table.limit(0) if name == "fact_parking" else table).write.parquet(f"{other}/{name}.parquet")
+    late = sampling.DEFAULT_RUN.replace(day=15)
+    sampling.monthly_sample(spark, root)
+    rows = sampling.monthly_sample(spark, root, late).count()
+    history = read_or_empty(spark, sampling.history_path(spark, root), sampling_ops.SAMPLE_SCHEMA)
+    assert rows == history.filter(F.col("run_month") == "2025-12").count() > 0
+    assert {r[0] for r in history.filter(F.col("run_month") == "2025-12").select("import_date").distinct().collect()} == {late}
+    assert sampling.monthly_sample(spark, other).count() == 0
+    assert history.count() >= rows
+    table = spark.read.parquet(f"{root}/fact_parking.parquet")
+    table.write.mode("overwrite").parquet(f"{other}/fact_parking.parquet")
+    assert sampling.monthly_sample(spark, other).count() == rows
+    table.limit(0).write.mode("overwrite").parquet(f"{other}/fact_parking.parquet")
+    assert sampling.monthly_sample(spark, other).count() == 0
+
+
 def test_creating_the_table_again_keeps_its_rows(spark):
     root = data_dir("sf0.01")
     sampling.monthly_sample(spark, root)
-    before = read_or_empty(spark, sampling.history_path(spark), sampling_ops.SAMPLE_SCHEMA).count()
+    before = read_or_empty(spark, sampling.history_path(spark, root), sampling_ops.SAMPLE_SCHEMA).count()
     assert sampling.empty_sample_table(spark, root).count() == 0
-    after = read_or_empty(spark, sampling.history_path(spark), sampling_ops.SAMPLE_SCHEMA).count()
+    after = read_or_empty(spark, sampling.history_path(spark, root), sampling_ops.SAMPLE_SCHEMA).count()
     assert before == after > 0
 
 
