@@ -27,6 +27,7 @@ Client = Callable[[str], tuple[int, str]]
 DECODE_RESPONSE_SCHEMA = "plate STRING, state STRING, status INT, body STRING, transport_error STRING"
 MARKET_RESPONSE_SCHEMA = "vin STRING, body STRING, transport_error STRING, status INT"
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+RETRY_SECONDS = 1.0  # least wait before the first retry; it doubles from there
 
 
 def usable_decode(status: int | None, body: str | None) -> bool:
@@ -57,7 +58,7 @@ def _call(client: Client, path: str, retries: int, pause: float) -> tuple[int |
         if status is not None and status not in RETRY_STATUSES:
             break
         if attempt < retries:
-            time.sleep(min(2.0**attempt * pause, 30.0))
+            time.sleep(min(2.0**attempt * max(pause, RETRY_SECONDS), 30.0))
     return status, body, error
 
 
