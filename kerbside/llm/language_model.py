@@ -42,6 +42,7 @@ LAST = 3
 SIZE = 16
 NOISE = 32
 BLOCK = 8_192
+CACHED = 512  # words scored at once, so that their class scores stay in the processor's cache
 CODE = (1 << 63) - 1
 END = b"\n"  # no word: the end of a text
 
@@ -195,6 +196,14 @@ class Context:
         return near, far, np.stack([(x * g).sum(0) for x in self.shifted])
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in the place of ``x``."""
+    np.clip(x, -30, 30, out=x)
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
 def train(model: Model, v: Vocabulary, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.4) -> tuple[Model, int]:
     """One pass of noise-contrastive training; returns the new model and the number of words seen."""
     model = replace(model, **{k: x.copy() for k, x in vars(model).items()})
@@ -208,12 +217,12 @@ def train(model: Model, v: Vocabulary, batches: Iterator[tuple[np.ndarray, np.nd
         context = Context(model, cls, begin)
         q = context.vector
         noise = rng.choice(CLASSES, NOISE, p=noise_share)
-        chance = 1 / (1 + np.exp(-np.clip(q @ model.out[noise].T + model.bias[noise] - correction[noise], -30, 30)))
+        chance = _logistic(q @ model.out[noise].T + (model.bias[noise] - correction[noise]))
         own = np.einsum("ij,ij->i", q, model.out[cls]) + model.bias[cls] - correction[cls]
-        miss = 1 / (1 + np.exp(-np.clip(own, -30, 30))) - 1
+        miss = _logistic(own) - 1
         near, far, place = context.gradients(chance @ model.out[noise] + miss[:, None] * model.out[cls])
         # Sums over the words of each class, in one sorted pass.
-        order = np.argsort(cls, kind="stable")
+        order = np.argsort(cls.astype(np.uint8), kind="stable")  # one byte a class: sorted by counting
         ids, at = np.unique(cls[order], return_index=True)
         every = np.hstack([near, far, miss[:, None] * q, miss[:, None]])[order]
         sums = np.zeros((CLASSES, every.shape[1]), np.float32)
@@ -230,14 +239,21 @@ def train(model: Model, v: Vocabulary, batches: Iterator[tuple[np.ndarray, np.nd
 
 def log_probabilities(model: Model, cls: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """Natural log of the probability of each word's class, normalised over all classes."""
-    scores = Context(model, cls, begin).vector @ model.out.T
-    scores += model.bias
-    own = scores[np.arange(len(cls)), cls]
-    if scores.max(initial=0) > 80:  # beyond the range of exp in single precision
-        top = scores.max(1)
-        scores -= top[:, None]
-        own = own - top
-    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(model.bias), scores.dtype))
+    # A last column of ones adds the biases within the product.
+    vectors = np.hstack([Context(model, cls, begin).vector, np.ones((len(cls), 1), np.float32)])
+    out = np.hstack([model.out, model.bias[:, None]])
+    # No score exceeds the product of the longest vectors; exp in single precision holds up to 88.
+    longest = np.einsum("ij,ij->i", vectors, vectors).max(initial=0) * np.einsum("ij,ij->i", out, out).max()
+    space = np.empty(len(cls), np.float32)
+    for a in range(0, len(cls), CACHED):
+        scores = vectors[a : a + CACHED] @ out.T
+        top = scores.max(1) if longest > 80**2 else None
+        if top is not None:
+            scores -= top[:, None]
+        np.log(np.exp(scores, out=scores) @ np.ones(len(out), scores.dtype), out=space[a : a + CACHED])
+        if top is not None:
+            space[a : a + CACHED] += top
+    return np.einsum("ij,ij->i", vectors, out[cls]) - space
 
 
 def _batches(frames, v: Vocabulary, numbers: Numbers) -> Iterator[tuple]:
