@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Materialize ``df`` as the table at ``path``, replacing earlier contents; returns a read of it."""
-    writer = df.write.mode("overwrite")
+    # Static: partitions that the new contents lack go too, whatever the session's setting.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
