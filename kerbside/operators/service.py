@@ -5,15 +5,16 @@ task and returns a function of a request path giving ``(status, body)``; it
 raises on a transport failure.  These jobs add the distribution, bounded
 retries, a per-task share of the rate limit and error isolation, and return
 every response so it can be stored and parsed natively afterwards.  Calls are
-at-least-once: store the responses once (for example with
-:func:`kerbside.sources.sinks.append_chunks`) and read them back, rather than
-re-running the plan, and keep speculation off.
+at-least-once: evaluating a result twice pays twice.  :func:`stored_answers`
+stores the responses portion by portion and reads them back; keep speculation off.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import constants as C
+from kerbside.sources.sinks import read_or_empty
 
 Client = Callable[[str], tuple[int, str]]
 DECODE_RESPONSE_SCHEMA = "plate STRING, state STRING, status INT, body STRING, transport_error STRING"
@@ -116,3 +118,26 @@ def fetch_values(
 
     wanted = vins.filter(F.col("vin").isNotNull() & (F.col("vin") != "")).select("vin").distinct()
     return wanted.repartition(tasks).mapInPandas(run, MARKET_RESPONSE_SCHEMA)
+
+
+def stored_answers(
+    keys: DataFrame, key: str, fetch: Callable[[DataFrame], DataFrame], schema: str, path: str, portion: int = 2_000
+) -> DataFrame:
+    """Fetch answers for the keys that the table at ``path`` has none for, and return the whole table.
+
+    ``fetch`` is :func:`fetch_decodes` or :func:`fetch_values` with its client,
+    ``schema`` its result's.  About ``portion`` keys are asked and stored at a
+    time, so a crash loses the answers of one portion at most.  Keys with a
+    request that failed (no answer, rate limit or server error) are asked again
+    by the next call; ``run`` tells the attempts apart.
+    """
+    spark, schema = keys.sparkSession, f"{schema}, run STRING"
+    failed = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
+    attempts = read_or_empty(spark, path, schema).groupBy(key, "run").agg(F.max(failed).alias("failed"))
+    done = attempts.filter(~F.col("failed")).select(key).distinct()
+    asked = keys.select(key).filter(F.col(key) != "").distinct().join(done, on=key, how="left_anti")
+    portions = math.ceil(asked.count() / portion)
+    for i in range(portions):
+        part = asked.filter(F.pmod(F.xxhash64(key), F.lit(portions)) == i)
+        fetch(part).withColumn("run", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(path)
+    return read_or_empty(spark, path, schema)

@@ -38,3 +38,31 @@ def test_one_value_request_for_each_vin(spark):
     asked = spark.createDataFrame([(v,) for v in [*vins, *vins, None, ""]], "vin string")
     got = service.fetch_values(asked, client_of(answers), tasks=3, retries=0).collect()
     assert sorted(("/" + r.vin, (r.status, r.body)) for r in got) == sorted(answers.items()) and vins
+
+
+def test_stored_answers_are_not_bought_again_and_failures_are(spark, tmp_path):
+    path, log = str(tmp_path / "answers"), tmp_path / "log"
+    log.mkdir()
+
+    # Made-up service: B2 fails until the file "up" exists; every request leaves a file in the log.
+    def client():
+        def ask(request):
+            (log / f"{request[1:]}-{len(list(log.iterdir()))}").touch()
+            if request == "/B2" and not (tmp_path / "up").exists():
+                raise TimeoutError("no answer")
+            return 200, "{}"
+
+        return ask
+
+    def run(vins):
+        keys = spark.createDataFrame([(v,) for v in vins], "vin string")
+        fetch = lambda part: service.fetch_values(part, client, tasks=1, retries=0)
+        before = len(list(log.iterdir()))
+        rows = service.stored_answers(keys, "vin", fetch, service.MARKET_RESPONSE_SCHEMA, path, portion=1).collect()
+        return sorted((r.vin, r.status) for r in rows if r.status), len(list(log.iterdir())) - before
+
+    assert run(["A1", "B2", "A1", None, ""]) == ([("A1", 200)], 2)
+    assert run(["A1", "B2", "C3"]) == ([("A1", 200), ("C3", 200)], 2)
+    (tmp_path / "up").touch()
+    assert run(["A1", "B2", "C3"]) == ([("A1", 200), ("B2", 200), ("C3", 200)], 1)
+    assert run(["A1", "B2", "C3"])[1] == 0
