@@ -1,20 +1,23 @@
 """Log-bilinear language model for scoring texts.
 
-The vocabulary is open, so the model predicts a word in two steps.  A small set
-of classes (each of the most frequent words, the other frequent words by their
-first non-ASCII letter, and one class for all rare and unknown words) is
-predicted from the context; the word's share within its class comes from counts
-over the whole corpus.  The probabilities of all known words and of one unknown
-word add up to 1 at every place.
+The vocabulary grows with the corpus: every word seen at least ``RARE`` times
+has vectors of its own, as one of the last words, as an earlier word and as the
+next word.  The model predicts a word in two steps, both from the context: the
+word's class, then the word among those of its class.  The most frequent words
+are classes of their own, and classes grow with the rank of their words up to
+``MOST`` words.  All rare and unknown words are one last class; a word's share
+in it comes from counts over the whole corpus.  The probabilities of all known
+words and of one unknown word add up to 1 at every place.
 
 Context vectors of the last three words and the mean of all earlier words of
-the document are added up, and their product with the classes' output vectors
-gives the scores.  Training by noise-contrastive estimation only compares the
-true class with sampled ones; scoring normalises over all classes.  Both are
-matrix products over thousands of words.
+the document are added up, and their products with the output vectors give the
+scores.  Training by noise-contrastive estimation only compares the true class
+and word with sampled ones; scoring normalises over all classes and all words
+of the class.  All are matrix products over many words.
 
 Training is spread over the cluster: each task passes over its documents from
-the same start and Spark averages the results, weighted by words.
+the same start and Spark averages the results, each word's vectors weighted by
+how often the task saw the word.
 """
 
 from __future__ import annotations
@@ -32,17 +35,19 @@ from pyspark.sql import functions as F
 from kerbside.llm import words
 from kerbside.llm.storage import stored
 
-CLASSES = 256
-KINDS = 17
-OWN = CLASSES - KINDS - 1  # words with a class of their own
-TAIL = CLASSES - 1
-FREQUENT = 200_000
+STEPS = 16  # classes for each doubling of the rank
+MOST = 1_024  # words of a class
+FREQUENT = 1_000_000  # bounds the memory of the model, about 200 bytes a word
 RARE = 8
 LAST = 3
 SIZE = 16
 NOISE = 32
+WORD_NOISE = 16
+RATE = 0.1
 BLOCK = 8_192
-CACHED = 512  # words scored at once, so that their class scores stay in the processor's cache
+CHARS = 100_000
+ROWS = 256  # rows of the model that are averaged together
+CACHED = 1 << 17  # scores held at once, so that they stay in the processor's cache
 CODE = (1 << 63) - 1
 END = b"\n"  # no word: the end of a text
 
@@ -64,18 +69,37 @@ def lowered(text: str | None) -> list[bytes]:
 
 @dataclass
 class Vocabulary:
-    """Counts that every task needs; its size is bounded by ``FREQUENT``."""
+    """Counts that every task needs; its size is bounded by ``FREQUENT``.
+
+    Words are numbered class by class.  The number after the last word, and the
+    last class, stand for all rare words.
+    """
 
     code: np.ndarray  # of the frequent words
     count: np.ndarray
-    cls: np.ndarray
-    within: np.ndarray  # log10 of the word's share of its class
+    cls: np.ndarray  # of each number
+    first: np.ndarray  # number of each class's first word, and the end
     total: int  # training tokens
     types: int  # distinct ones
-    class_count: np.ndarray
     few: np.ndarray  # rare types seen 1 to 5 times
     tail: int  # tokens of rare words
 
+    def counts(self) -> np.ndarray:
+        """Training tokens of each number."""
+        return np.append(self.count, self.tail)
+
+
+def in_classes(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of words, given by falling count, that puts classes together, and the first place of each class.
+
+    Words of like rank and script share a class.
+    """
+    rank = np.arange(len(kind))
+    doubling = np.frexp(rank + 1.0)[1] - 1
+    order = np.lexsort((rank, kind, doubling))
+    size = np.clip(2**doubling // STEPS, 1, MOST)
+    return order, np.flatnonzero((rank + 1 - 2**doubling) % size == 0)
+
 
 class Numbers(dict):
     """Number of each frequent word, or -1 - code for any other; bounded memory."""
@@ -123,22 +147,21 @@ def vocabulary(counts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     sums = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in range(1, 6)]
     every = counts.agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
     low = rare.agg(F.sum("n").alias("tail"), *sums).first()
-    end = top["code"].eq(code_of(END))
-    top = pd.concat([top[end], top[~end]], ignore_index=True)
-    n = top["n"].to_numpy(np.int64)
-    cls = np.where(np.arange(len(top)) < OWN, np.arange(len(top)), OWN + top["kind"].to_numpy(np.int64)).astype(np.int64)
-    class_count = np.bincount(cls, n, CLASSES)
-    within = np.log10(n / class_count[cls])
-    class_count[TAIL] = low["tail"] or 0
+    order, first = in_classes(top["kind"].to_numpy(np.int64))
+    top = top.iloc[order]
+    first = np.append(first, [len(top), len(top) + 1])
     return Vocabulary(
-        top["code"].to_numpy(np.int64), n, cls.astype(np.uint8), within, every["total"] or 0, every["types"], class_count,
-        np.array([low[f"n{k}"] or 0 for k in range(1, 6)]), low["tail"] or 0,
+        top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64), np.repeat(np.arange(len(first) - 1), np.diff(first)), first,
+        every["total"] or 0, every["types"], np.array([low[f"n{k}"] or 0 for k in range(1, 6)]), low["tail"] or 0,
     )
 
 
 @dataclass
 class Model:
-    """Vectors of the classes: as one of the last words, as an earlier word, and as the next word."""
+    """Vectors of the words: as one of the last words, as an earlier word, and as the next word.
+
+    ``out`` and ``bias`` hold the words and then the classes.
+    """
 
     near: np.ndarray
     far: np.ndarray
@@ -146,36 +169,60 @@ class Model:
     place: np.ndarray  # weight of each dimension for each of the last words
     bias: np.ndarray
 
-    def arrays(self) -> list[np.ndarray]:
-        return [self.near, self.far, self.out, self.place, self.bias]
+
+def log_shares(v: Vocabulary) -> np.ndarray:
+    """Log of each word's share of its class, then of each class's share of all words."""
+    n = v.counts() + 0.5
+    sums = np.add.reduceat(n, v.first[:-1])
+    return np.log(np.append(n / sums[v.cls], sums / sums.sum())).astype(np.float32)
 
 
 def start(v: Vocabulary) -> Model:
-    """The model before training: class frequencies as biases and small random vectors."""
+    """The model before training: frequencies as biases and small random vectors."""
     rng = np.random.default_rng(17)
-    near, far, out = (rng.normal(0, 0.1, (CLASSES, SIZE)).astype(np.float32) for _ in range(3))
-    share = (v.class_count + 0.5) / (v.class_count.sum() + 0.5 * CLASSES)
-    return Model(near, far, out, np.ones((LAST, SIZE), np.float32), np.log(share).astype(np.float32))
+    words_, classes = len(v.cls), len(v.first) - 1
+    near, far = (rng.normal(0, 0.1, (words_, SIZE)).astype(np.float32) for _ in range(2))
+    out = rng.normal(0, 0.1, (words_ + classes, SIZE)).astype(np.float32)
+    return Model(near, far, out, np.ones((LAST, SIZE), np.float32), log_shares(v))
+
+
+def table(model: Model) -> np.ndarray:
+    """All vectors as one row for each word, class and place; words and classes are numbered as in ``out``."""
+    x = np.zeros((len(model.out) + LAST, 3 * SIZE + 1), np.float32)
+    n = len(model.near)
+    x[:n, :SIZE], x[:n, SIZE : 2 * SIZE] = model.near, model.far
+    x[:-LAST, 2 * SIZE : -1], x[:-LAST, -1] = model.out, model.bias
+    x[-LAST:, :SIZE] = model.place
+    return x
+
+
+def moved(v: Vocabulary, change: np.ndarray | None) -> Model:
+    """The start of training and a change of its ``table``, which takes half the space in half precision."""
+    model = start(v)
+    if change is None:
+        return model
+    x, n = table(model) + change, len(model.near)
+    return Model(x[:n, :SIZE].copy(), x[:n, SIZE : 2 * SIZE].copy(), x[:-LAST, 2 * SIZE : -1].copy(), x[-LAST:, :SIZE].copy(), x[:-LAST, -1].copy())
 
 
 class Context:
     """Context vectors of a run of words; ``begin`` holds where each text begins."""
 
-    def __init__(self, model: Model, cls: np.ndarray, begin: np.ndarray):
-        n = len(cls)
-        self.model, self.cls = model, cls
+    def __init__(self, model: Model, number: np.ndarray, begin: np.ndarray):
+        n = len(number)
+        self.model = model
         first = np.repeat(begin, np.diff(np.append(begin, n)))
         self.last = np.repeat(np.append(begin[1:], n), np.diff(np.append(begin, n))) - 1
         self.at = np.arange(n) - first
         self.earlier = np.maximum(self.at, 1).astype(np.float32)[:, None]
-        vectors = model.near[cls]
+        vectors = model.near[number]
         self.shifted = []
         for i in range(1, LAST + 1):
             x = np.zeros_like(vectors)
             x[i:] = vectors[:-i]
             x[self.at < i] = 0
             self.shifted.append(x)
-        far = model.far[cls]
+        far = model.far[number]
         before = np.cumsum(far, 0)
         before -= far
         self.vector = (before - before[first]) / self.earlier
@@ -204,118 +251,210 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def train(model: Model, v: Vocabulary, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.4) -> tuple[Model, int]:
-    """One pass of noise-contrastive training; returns the new model and the number of words seen."""
-    model = replace(model, **{k: x.copy() for k, x in vars(model).items()})
-    seen = [np.full_like(x, 1e-2) for x in model.arrays()]
-    noise_share = (v.class_count + 1) / (v.class_count.sum() + CLASSES)
-    correction = np.log(NOISE * noise_share).astype(np.float32)
-    rng, total = np.random.default_rng(23), 0
-    for cls, begin in batches:
-        n = len(cls)
-        total += n
-        context = Context(model, cls, begin)
-        q = context.vector
-        noise = rng.choice(CLASSES, NOISE, p=noise_share)
-        chance = _logistic(q @ model.out[noise].T + (model.bias[noise] - correction[noise]))
-        own = np.einsum("ij,ij->i", q, model.out[cls]) + model.bias[cls] - correction[cls]
-        miss = _logistic(own) - 1
-        near, far, place = context.gradients(chance @ model.out[noise] + miss[:, None] * model.out[cls])
-        # Sums over the words of each class, in one sorted pass.
-        order = np.argsort(cls.astype(np.uint8), kind="stable")  # one byte a class: sorted by counting
-        ids, at = np.unique(cls[order], return_index=True)
-        every = np.hstack([near, far, miss[:, None] * q, miss[:, None]])[order]
-        sums = np.zeros((CLASSES, every.shape[1]), np.float32)
-        sums[ids] = np.add.reduceat(every, at)
-        np.add.at(sums[:, 2 * SIZE : 3 * SIZE], noise, chance.T @ q)
-        np.add.at(sums[:, -1], noise, chance.sum(0))
-        gradients = [sums[:, :SIZE], sums[:, SIZE : 2 * SIZE], sums[:, 2 * SIZE : 3 * SIZE], place, sums[:, -1]]
-        for x, s, g in zip(model.arrays(), seen, gradients):
-            g = g / n
-            s += g**2
-            x -= rate * g / np.sqrt(s)
-    return model, total
-
-
-def log_probabilities(model: Model, cls: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Natural log of the probability of each word's class, normalised over all classes."""
-    # A last column of ones adds the biases within the product.
-    vectors = np.hstack([Context(model, cls, begin).vector, np.ones((len(cls), 1), np.float32)])
-    out = np.hstack([model.out, model.bias[:, None]])
-    # No score exceeds the product of the longest vectors; exp in single precision holds up to 88.
-    longest = np.einsum("ij,ij->i", vectors, vectors).max(initial=0) * np.einsum("ij,ij->i", out, out).max()
-    space = np.empty(len(cls), np.float32)
-    for a in range(0, len(cls), CACHED):
-        scores = vectors[a : a + CACHED] @ out.T
-        top = scores.max(1) if longest > 80**2 else None
-        if top is not None:
+class Trainer:
+    """Noise-contrastive training of a copy of a model, with steps that shrink as a parameter's gradients add up."""
+
+    def __init__(self, model: Model, v: Vocabulary, rate: float = RATE):
+        self.model = replace(model, **{k: x.copy() for k, x in vars(model).items()})
+        self.v, self.rate = v, rate
+        self.squares = Model(*(np.full_like(x, 1) for x in vars(model).values()))
+        self.times = np.zeros(len(model.out), np.int64)  # how often each word and class came
+        self.upto = np.append(0, np.cumsum(v.counts() + 0.5))  # noise is drawn by count
+        self.log_shares = log_shares(v)
+        self.rng = np.random.default_rng(23)
+
+    def step(self, name: str, at, g: np.ndarray) -> None:
+        """Move the rows ``at`` of one of the model's arrays against their gradients."""
+        s = getattr(self.squares, name)[at] + g**2
+        getattr(self.squares, name)[at] = s
+        getattr(self.model, name)[at] -= self.rate * g / np.sqrt(s)
+
+    def contrast(self, q: np.ndarray, true: np.ndarray, noise: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare true rows of ``out`` with noise; adds to the gradients ``g`` of ``q``, returns those of the scores."""
+        m, out = self.model, self.model.out[noise]
+        less = np.float32(np.log(len(noise)))
+        chance = _logistic(q @ out.T + (m.bias[noise] - self.log_shares[noise] - less))
+        own = m.out[true]
+        miss = _logistic(np.einsum("ij,ij->i", q, own) + (m.bias[true] - self.log_shares[true] - less)) - 1
+        g += chance @ out
+        g += miss[:, None] * own
+        return chance, miss
+
+    def learn(self, number: np.ndarray, begin: np.ndarray) -> None:
+        """One step over a run of words."""
+        v, upto, words_ = self.v, self.upto, len(self.v.cls)
+        context = Context(self.model, number, begin)
+        order = np.argsort(number, kind="stable")  # classes and words together
+        sorted_, q = number[order], context.vector[order]
+        cls = v.cls[sorted_]
+        ids, at = np.unique(sorted_, return_index=True)
+        classes, class_at = np.unique(cls, return_index=True)
+        low, high = upto[v.first[:-1]], upto[v.first[1:]]
+        g = np.zeros_like(q)
+
+        noise = words_ + np.searchsorted(high, self.rng.random(NOISE) * upto[-1], "right")
+        chance, miss = self.contrast(q, words_ + cls, noise, g)
+        rows, changes = [words_ + classes, noise], [_with_bias(q, miss, class_at), _noise_sums(q, chance)]
+
+        word_miss = np.zeros(len(q), np.float32)
+        draws = self.rng.random((len(classes), WORD_NOISE))
+        for c, a, b, draw in zip(classes, class_at, np.append(class_at[1:], len(q)), draws):
+            if v.first[c + 1] - v.first[c] > 1:
+                noise = np.searchsorted(upto, low[c] + draw * (high[c] - low[c]), "right") - 1
+                noise = np.clip(noise, v.first[c], v.first[c + 1] - 1)
+                chance, word_miss[a:b] = self.contrast(q[a:b], sorted_[a:b], noise, g[a:b])
+                rows.append(noise)
+                changes.append(_noise_sums(q[a:b], chance))
+        rows.append(ids)
+        changes.append(_with_bias(q, word_miss, at))
+
+        back = np.empty_like(g)
+        back[order] = g
+        near, far, place = context.gradients(back)
+        self.step("near", ids, np.add.reduceat(near[order], at))
+        self.step("far", ids, np.add.reduceat(far[order], at))
+        self.step("place", slice(None), place / np.sqrt(len(q)))
+        every = np.concatenate(rows)
+        by_row = np.argsort(every, kind="stable")
+        ids_out, at_out = np.unique(every[by_row], return_index=True)
+        sums = np.add.reduceat(np.concatenate(changes)[by_row], at_out)
+        self.step("out", ids_out, sums[:, :-1])
+        self.step("bias", ids_out, sums[:, -1])
+        self.times[ids] += np.diff(np.append(at, len(q)))
+        self.times[words_ + classes] += np.diff(np.append(class_at, len(q)))
+
+
+def _with_bias(q: np.ndarray, miss: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Gradients of the output vectors and biases of the true rows, which begin at ``at``."""
+    return np.add.reduceat(np.hstack([miss[:, None] * q, miss[:, None]]), at)
+
+
+def _noise_sums(q: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """The same of the noise."""
+    return np.hstack([chance.T @ q, chance.sum(0)[:, None]])
+
+
+def _log_sums(vectors: np.ndarray, out: np.ndarray, safe: bool) -> np.ndarray:
+    """Log of the sum of exp(score) over the rows of ``out`` for each vector; ``safe`` if exp can't overflow."""
+    space, ones = np.empty(len(vectors), np.float32), np.ones(len(out), np.float32)
+    size = max(1, CACHED // len(out))
+    for a in range(0, len(vectors), size):
+        scores = vectors[a : a + size] @ out.T
+        top = 0 if safe else scores.max(1)
+        if not safe:
             scores -= top[:, None]
-        np.log(np.exp(scores, out=scores) @ np.ones(len(out), scores.dtype), out=space[a : a + CACHED])
-        if top is not None:
-            space[a : a + CACHED] += top
-    return np.einsum("ij,ij->i", vectors, out[cls]) - space
+        space[a : a + size] = np.log(np.exp(scores, out=scores) @ ones) + top
+    return space
 
 
-def _batches(frames, v: Vocabulary, numbers: Numbers) -> Iterator[tuple]:
-    """Rows, numbers of all their words, classes, and the begins of texts (long ones begin anew each block)."""
-    classes = np.append(v.cls, TAIL).astype(np.int64)
-    for part in words.slices(frames, chars=20_000):
+def log_probabilities(model: Model, v: Vocabulary, number: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Natural log of each word's probability; of a rare word, that of any rare word."""
+    # A last column of ones adds the biases within the product.
+    order = np.argsort(number, kind="stable")
+    sorted_ = number[order]
+    cls, words_ = v.cls[sorted_], len(v.cls)
+    vectors = np.hstack([Context(model, number, begin).vector[order], np.ones((len(number), 1), np.float32)])
+    out = np.hstack([model.out, model.bias[:, None]])
+    # No score exceeds the product of the longest vectors; exp in single precision holds up to 88.
+    safe = np.einsum("ij,ij->i", vectors, vectors).max(initial=0) * np.einsum("ij,ij->i", out, out).max() < 80**2
+    logs = np.einsum("ij,ij->i", vectors, out[words_ + cls]) - _log_sums(vectors, out[words_:], safe)
+    classes, at = np.unique(cls, return_index=True)
+    for c, a, b in zip(classes, at, np.append(at[1:], len(cls))):
+        if v.first[c + 1] - v.first[c] > 1:
+            logs[a:b] += np.einsum("ij,ij->i", vectors[a:b], out[sorted_[a:b]])
+            logs[a:b] -= _log_sums(vectors[a:b], out[v.first[c] : v.first[c + 1]], safe)
+    back = np.empty_like(logs)
+    back[order] = logs
+    return back
+
+
+def _batches(frames, numbers: Numbers) -> Iterator[tuple]:
+    """Rows, their word counts, numbers of all words (rare ones as in ``Numbers``, then all alike), and the begins of texts.
+
+    Long texts begin anew each block.
+    """
+    for part in words.slices(frames, chars=CHARS):
         tokens = [lowered(t) for t in part["text"]]
         counts = np.array([len(t) for t in tokens])
         every = np.fromiter(map(numbers.__getitem__, chain.from_iterable(tokens)), np.int64, counts.sum())
-        cls = classes[np.where(every < 0, len(v.cls), every)]
+        number = np.where(every < 0, len(numbers.frequent), every)
         begin = np.concatenate([np.arange(e - c, e, BLOCK) for e, c in zip(np.cumsum(counts), counts)])
-        yield part, counts, every, cls, begin
+        yield part, counts, every, number, begin
 
 
-def _runs(cls: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(number: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same words in portions of at most about two blocks, cut where texts or blocks begin."""
-    n, a = len(cls), 0
+    n, a = len(number), 0
     ends = np.append(begin[1:], n)
     while a < len(begin):
         b = max(a + 1, int(np.searchsorted(ends, begin[a] + 2 * BLOCK, "right")))
-        yield cls[begin[a] : ends[b - 1]], begin[a:b] - begin[a]
+        yield number[begin[a] : ends[b - 1]], begin[a:b] - begin[a]
         a = b
 
 
 def _train(state):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        v, model = state.value
-        numbers = Numbers(v)
-        runs = (run for _, _, _, cls, begin in _batches(frames, v, numbers) for run in _runs(cls, begin))
-        model, total = train(model, v, runs)
-        if total:
-            flat = np.concatenate([x.ravel() for x in model.arrays()]).astype(np.float64)
-            yield pd.DataFrame({"at": np.arange(len(flat)), "sum": flat * total, "words": total})
+        v, change = state.value
+        numbers, trainer = Numbers(v), Trainer(moved(v, change), v)
+        for _, _, _, number, begin in _batches(frames, numbers):
+            for part in _runs(number, begin):
+                trainer.learn(*part)
+        times = np.append(trainer.times, np.full(LAST, trainer.times[len(v.cls) :].sum()))
+        seen = np.flatnonzero(times)
+        if len(seen):
+            x = (table(trainer.model) - table(start(v)))[seen].astype(np.float16)
+            cuts = np.flatnonzero(np.diff(seen // ROWS)) + 1
+            parts = [np.split(y, cuts) for y in (seen, times[seen], x)]
+            yield pd.DataFrame({"block": seen[np.append(0, cuts)] // ROWS} | {k: [y.tobytes() for y in p] for k, p in zip(("at", "times", "x"), parts)})
 
     return run
 
 
-def fit_language_model(docs: DataFrame, v: Vocabulary) -> Model:
-    """Train on every text of ``docs``: first a pass over about a sixteenth of them to agree on a start, then all."""
-    spark, model = docs.sparkSession, start(v)
+def _mean(frame: pd.DataFrame) -> pd.DataFrame:
+    """Average of one block of rows over the tasks, weighted by how often each saw the row's word."""
+    block = int(frame["block"].iloc[0])
+    sums, total = np.zeros((ROWS, 3 * SIZE + 1)), np.zeros(ROWS)
+    for at, times, x in zip(frame["at"], frame["times"], frame["x"]):
+        at, times = np.frombuffer(at, np.int64) - block * ROWS, np.frombuffer(times, np.int64)
+        sums[at] += np.frombuffer(x, np.float16).reshape(len(at), -1) * times[:, None].astype(np.float64)
+        total[at] += times
+    return pd.DataFrame({"block": [block], "x": [(sums / np.maximum(total, 1)[:, None]).astype(np.float16).tobytes()]})
+
+
+def fit_language_model(docs: DataFrame, v: Vocabulary) -> np.ndarray | None:
+    """Train on every text of ``docs``: first a pass over about a sixteenth of them to agree on a start, then all.
+
+    Returns what training changed, for ``moved``.
+    """
+    spark, change = docs.sparkSession, None
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     warm = docs.filter(F.pmod(F.xxhash64("text"), F.lit(16)) == 0)
+    rows = len(v.cls) + len(v.first) - 1 + LAST
     for part in (warm, docs):
-        state = spark.sparkContext.broadcast((v, model))
-        sums = part.select("text").coalesce(tasks).mapInPandas(_train(state), "at long, sum double, words long")
-        mean = sums.groupBy("at").agg((F.sum("sum") / F.sum("words")).alias("x")).toPandas()  # one row a parameter
-        if len(mean):
-            flat = mean.sort_values("at")["x"].to_numpy(np.float32)
-            ends = np.cumsum([x.size for x in model.arrays()])
-            model = Model(*(y.reshape(x.shape) for x, y in zip(model.arrays(), np.split(flat, ends[:-1]))))
-    return model
+        state = spark.sparkContext.broadcast((v, change))
+        parts = part.select("text").coalesce(tasks).mapInPandas(_train(state), "block long, at binary, times binary, x binary")
+        means = parts.groupBy("block").applyInPandas(_mean, "block long, x binary").toPandas()
+        state.destroy()
+        after = np.zeros((-(-rows // ROWS) * ROWS, 3 * SIZE + 1), np.float16)
+        if change is not None:
+            after[:rows] = change
+        for block, x in zip(means["block"], means["x"]):
+            x = np.frombuffer(x, np.float16).reshape(ROWS, -1)
+            here = after[block * ROWS : (block + 1) * ROWS]
+            here[:] = np.where(x.any(1)[:, None], x, here)  # words that no task saw stay as they were
+        change = after[:rows]
+    return change
 
 
 def _score(state):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        v, model = state.value
+        v, change = state.value
+        model = moved(v, change)
         numbers = Numbers(v)
         space = np.log10(v.total + v.types + 1)
-        base, within = np.append(np.log10(v.count + 1.0), 0), np.append(v.within, 0)
-        for part, counts, every, cls, begin in _batches(frames, v, numbers):
-            logs = np.concatenate([log_probabilities(model, *r) for r in _runs(cls, begin)]) / np.log(10)
-            number = np.where(every < 0, len(v.cls), every)
+        base = np.append(np.log10(v.count + 1.0), 0)
+        for part, counts, every, number, begin in _batches(frames, numbers):
+            logs = np.concatenate([log_probabilities(model, v, *r) for r in _runs(number, begin)]) / np.log(10)
             starts = np.cumsum(counts) - counts
             rare = [np.unique(-1 - x[x < 0], return_counts=True) for x in np.split(every, starts[1:])]
             yield pd.DataFrame(
@@ -325,7 +464,7 @@ def _score(state):
                     "n_tokens": counts,
                     "n_frequent": np.add.reduceat((every >= 0).astype(np.int64), starts),
                     "base": np.add.reduceat(base[number], starts) - counts * space,
-                    "score": np.add.reduceat(logs + within[number], starts),
+                    "score": np.add.reduceat(logs, starts, dtype=np.float64),
                     "codes": [r[0] for r in rare],
                     "times": [r[1] for r in rare],
                 }
@@ -351,14 +490,14 @@ def rare_shares(v: Vocabulary) -> tuple[float, list[float], float]:
     )
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, model: Model) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, change: np.ndarray | None) -> DataFrame:
     """Log10 probability of every text, under the model and under add-one word counts.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
     seen in training), ``base_score`` and ``score``, one row per input row.
     NULL and empty texts have one token, the end.
     """
-    state = docs.sparkSession.sparkContext.broadcast((v, model))
+    state = docs.sparkSession.sparkContext.broadcast((v, change))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     parts = stored(
         rows.mapInPandas(

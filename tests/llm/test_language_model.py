@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from kerbside.llm import language_model as lm
-from tests.llm.texts import ODD, frame
+from tests.llm.texts import ODD, frame, sentence
 
 # Made-up grammar: the next word depends on the one before and on the text's "language".
 def text(rng, n):
@@ -42,17 +42,34 @@ def test_scores(spark):
 
 def test_all_outcomes_add_up_to_one(spark):
     rng = random.Random(2)
-    docs = frame(spark, [text(rng, 80) for _ in range(200)])
+    docs = frame(spark, [f"{text(rng, 80)} {sentence(rng, 80, 500)}" for _ in range(200)])
     v = lm.vocabulary(counts := lm.count_words(docs))
-    classes = np.zeros(lm.CLASSES)
-    np.add.at(classes, v.cls, 10**v.within)
-    assert np.allclose(classes[np.unique(v.cls)], 1)
     unknown, few, beyond = lm.rare_shares(v)
     rare = [r.n for r in counts.collect() if r.code not in set(v.code.tolist())]
     assert abs(10**unknown + sum(10 ** few[n - 1] if n < 5 else n * 10**beyond for n in rare) - 1) < 0.05
-    cls = np.array([3, 5, 3, 255, 0])
-    every = [np.exp(lm.log_probabilities(lm.start(v), np.append(cls, c), np.array([0]))[-1]) for c in range(lm.CLASSES)]
-    assert abs(sum(every) - 1) < 1e-5
+    model, before = lm.start(v), np.array([3, 5, 3, len(v.code), 0])
+    every = [np.exp(lm.log_probabilities(model, v, np.append(before, w), np.array([0]))[-1]) for w in range(len(v.code) + 1)]
+    assert len(every) > 400 and abs(sum(every) - 1) < 1e-5
+
+
+def test_classes_are_bounded_and_hold_every_word():
+    order, first = lm.in_classes(np.arange(100_000) % 3)
+    assert sorted(order) == list(range(100_000)) and first[0] == 0
+    assert np.diff(np.append(first, 100_000)).min() > 0 and np.diff(np.append(first, 100_000)).max() <= lm.MOST
+
+
+def test_less_frequent_words_depend_on_their_context(spark):
+    rng = random.Random(4)
+    # Made-up topics of 100 words each, all about as frequent.
+    topic = lambda t, n: [f"t{t}w{rng.randrange(100)}" for _ in range(n)]
+    docs = frame(spark, [" ".join(topic(i % 10, 60)) for i in range(4_000)])
+    v = lm.vocabulary(counts := lm.count_words(docs))
+    top = Counter(w for r in docs.collect() for w in r.text.split()).most_common(300)
+    a, b = ([w for w in topic(t, 300) if w not in dict(top)][:100] for t in (1, 2))
+    mixed = [[x if i % 2 else y for i, (x, y) in enumerate(zip(*p))] for p in ((a, b), (b, a))]
+    texts = frame(spark, [" ".join(x) for x in (a, b, *mixed)])
+    score = {r.doc_id: r.score for r in lm.score_texts(texts, counts, v, lm.fit_language_model(docs, v)).collect()}
+    assert score[0] + score[1] > score[2] + score[3] + 20
 
 
 def test_gradients_equal_differences():
