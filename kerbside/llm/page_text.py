@@ -34,20 +34,46 @@ ROLES = set(
     "breadcrumb breadcrumbs pagination pager sidebar aside complementary footer contentinfo comment comments reply replies "
     "respond disqus share sharing social related recommended widget toolbar search skip".split()
 )
+#: Words that may stand beside a role in a name without changing it, as in site-footer; others do, as in has-sidebar or search-results.
+BESIDE = set(
+    "site page main top bottom left right header primary secondary global mobile list area bar box block container wrapper wrap "
+    "section inner outer links buttons button form icons post posts article articles text message thread js".split()
+)
 #: Parts that are headers of the page, unless they stand in the article.
 TOP = {"header", "masthead", "topbar"}
 PAGES = 6
 LEAST = 3
 
 
-def is_role(node: Node, inside: bool) -> bool:
-    """Whether an element names itself as something other than main text."""
+def is_role(node: Node, inside: bool, most: set[int] = frozenset()) -> bool:
+    """Whether an element names itself as something other than main text.
+
+    ``most`` has the ids of the elements with most of the page's text; their
+    class, id and role don't count.
+    """
     if node.tag in OUT or (node.tag in TOP and not inside):
         return True
-    if not node.text or node.tag in ("html", "body", "article", "main"):
+    if not node.text or node.tag in ("html", "body", "article", "main") or id(node) in most:
         return False
-    names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", node.text).lower()))
-    return bool(names & ROLES) or (not inside and bool(names & TOP))
+    roles = ROLES if inside else ROLES | TOP
+    for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", node.text).lower().split():
+        names = set(re.findall(r"[a-z]+", name))
+        if names & roles and names <= roles | BESIDE:
+            return True
+    return False
+
+
+def with_most_text(root: Node) -> set[int]:
+    """Ids of the elements that hold more than half of the page's text, without menus, scripts and the like."""
+    order, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        order.append(node)
+        todo += [c for c in node.children if c.tag not in OUT]
+    size: dict[int, int] = {}
+    for node in reversed(order):
+        size[id(node)] = sum(size.get(id(c), 0) for c in node.children) if node.tag else len("".join(node.text.split()))
+    return {k for k, n in size.items() if 2 * n > size[id(root)]}
 
 
 def plain(node: Node) -> str:
@@ -101,14 +127,16 @@ def induce(pages: list[str]) -> list[int]:
 def main_text(page: str | None, template: set[int]) -> str:
     """Text of a page's articles, or of its body if it marks none, without template and other roles."""
     root = parse(page)
-    roots, todo = {"main": [], "article": []}, [(root, "")]
+    most = with_most_text(root)
+    roots, todo = {"main": [], "article": []}, [(root, "", False)]
     while todo:
-        node, path = todo.pop()
+        node, path, role = todo.pop()
         path = f"{path}/{node.tag}"
-        if node.tag in roots:
+        role = role or is_role(node, False, most)
+        if node.tag == "main" or (node.tag == "article" and not role):  # below a role, articles are often comments or teasers
             roots[node.tag].append((node, path))
-        elif not is_role(node, False):
-            todo += [(c, path) for c in reversed(node.children) if c.tag]
+        elif node.tag not in OUT:
+            todo += [(c, path, role) for c in reversed(node.children) if c.tag]
     inside = bool(roots["main"] or roots["article"])
     tops = roots["main"] + roots["article"] if inside else [(root, "/#root")]
     parts: list[str] = []
@@ -119,7 +147,7 @@ def main_text(page: str | None, template: set[int]) -> str:
             parts.append(node)
         elif not node.tag:
             parts.append(node.text)
-        elif not is_role(node, inside) and not (
+        elif not is_role(node, inside, most) and not (
             template and node.tag in BLOCKS and part_id(path, plain(node)) in template
         ):
             space = " " if node.tag in BLOCKS else ""
