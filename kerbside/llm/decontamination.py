@@ -9,6 +9,9 @@ document's length; the number of hashes follows from that bound and the recall
 asked for.  Windows that share a minimum with an item give candidates, and each
 candidate is verified on the exact set of n-grams of the whole document.
 
+Items of fewer words than an n-gram have size classes of their own, one for each
+number of words, and are looked up among all runs of so many words.
+
 Two bit maps of fixed size, one of the items' minima and one of their n-grams,
 go to every task, so only hits are shuffled.  They never miss; chance hits drop
 out in the joins.
@@ -29,6 +32,8 @@ from kerbside.llm.storage import stored
 from kerbside.session import bounded_broadcast, ensure_checkpoint_dir
 
 MAP_BITS = 26
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
 
 
 def n_hashes(containment: float, recall: float) -> int:
@@ -49,17 +54,18 @@ def _item_rows(n: int, hashes: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, factors = words.WordCodes(), _factors(hashes)
         for part in words.slices(frames):
-            grams, sizes = words.ngrams(*words.encode(part["text"], codes), n)
+            encoded, counts = words.encode(part["text"], codes)
+            grams, sizes = words.ngrams(encoded, counts, n)
             sets = [np.unique(x) for x in np.split(grams, np.cumsum(sizes)[:-1])]
-            classes = [max(0, len(x) - 1).bit_length() for x in sets]  # up to 2**class n-grams
+            # Up to 2**class n-grams, or minus the number of words if they are fewer than n.
+            classes = [max(0, len(x) - 1).bit_length() if m >= n else -int(m) for x, m in zip(sets, counts)]
             yield pd.DataFrame(
                 {
                     "item_id": part["item_id"],
                     "size_class": classes,
                     "item_grams": [x.view(np.int64) for x in sets],
                     "minima": [
-                        np.array([_key((x * f).min(keepdims=True), c, k)[0] for k, f in enumerate(factors)], np.uint64).view(np.int64)
-                        if len(x) else np.zeros(0, np.int64)
+                        x.view(np.int64) if c < 0 or not len(x) else np.array([_key((x * f).min(keepdims=True), c, k)[0] for k, f in enumerate(factors)], np.uint64).view(np.int64)
                         for x, c in zip(sets, classes)
                     ],
                 }
@@ -94,18 +100,27 @@ def window_minima(values: np.ndarray, block_starts: np.ndarray, last: np.ndarray
     return np.where(last, low, np.minimum(low, after))
 
 
+def runs_of(codes: np.ndarray, counts: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of m words within a text, as of a text of these words alone, and the number of each one's text."""
+    text = np.repeat(np.arange(len(counts)), counts)
+    runs = words.rolling(codes, m) ^ np.uint64(m)
+    inside = text[: len(runs)] == text[len(text) - len(runs) :]
+    return runs[inside], text[: len(runs)][inside]
+
+
 def _search(n: int, hashes: int, classes: list[int], minima_map, gram_map):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, factors = words.WordCodes(), _factors(hashes)
         for part in words.slices(frames, chars=400_000):
-            grams, sizes = words.ngrams(*words.encode(part["text"], codes), n)
+            encoded, counts = words.encode(part["text"], codes)
+            grams, sizes = words.ngrams(encoded, counts, n)
             if not len(grams) or not classes:
                 continue
             full = np.flatnonzero(sizes)
             ends = np.cumsum(sizes[full])
             found_text, found_key = [], []
             blocks = []
-            for c in classes:
+            for c in (c for c in classes if c >= 0):
                 per_text = -(-sizes[full] // (1 << c))
                 first = np.cumsum(per_text) - per_text
                 text = np.repeat(np.arange(len(full)), per_text)
@@ -119,11 +134,19 @@ def _search(n: int, hashes: int, classes: list[int], minima_map, gram_map):
                     hit = in_map(keys, minima_map.value)
                     found_text.append(text[hit])
                     found_key.append(keys[hit])
-            text, key = np.concatenate(found_text), np.concatenate(found_key)
+            place = np.cumsum(sizes > 0) - 1  # of each text among those with words
+            short_text, short = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for c in (c for c in classes if c < 0):
+                runs, of = runs_of(encoded, counts, -c)
+                hit = in_map(runs, gram_map.value)
+                short_text.append(place[of[hit]])
+                short.append(runs[hit])
+            short_text, short = np.concatenate(short_text), np.concatenate(short)
+            text, key = np.concatenate([*found_text, short_text]), np.concatenate([*found_key, short])
             rows = []
             for i in np.unique(text):
                 own = grams[ends[i] - sizes[full[i]] : ends[i]]
-                own = np.unique(own[in_map(own, gram_map.value)])
+                own = np.unique(np.append(own[in_map(own, gram_map.value)], short[short_text == i]))
                 rows.append((full[i], np.unique(key[text == i]).view(np.int64), own.view(np.int64)))
             if rows:
                 at, keys, own = zip(*rows)
@@ -143,11 +166,24 @@ def contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containment:
     a document in one piece, with at least this share unchanged, is found with
     probability ``recall``.
 
-    Items of fewer than ``n`` words are found only where they are the whole
-    document.  NULL and empty texts on either side match nothing.  Items with
+    Items of fewer than ``n`` words are found wherever all their words stand in a
+    row.  If they are in a script without spaces between words, each character of
+    such scripts counts as a word, in the item and in the documents.  NULL and empty texts on either side match nothing.  Items with
     equal texts count once, under the smallest ``item_id``; repeated documents
     are each returned.
     """
+    few = F.size(F.split(F.trim("text"), r"[ \t-\r]+")) < n
+    unspaced = F.coalesce(few & F.col("text").rlike(UNSPACED), F.lit(False))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    found = _contained(docs, items.filter(~unspaced), n, containment, recall)
+    if items.filter(unspaced).isEmpty():
+        return found
+    apart = F.regexp_replace("text", UNSPACED, " $1 ")
+    some = docs.filter(F.col("text").rlike(UNSPACED)).withColumn("text", apart)
+    return found.union(_contained(some, items.filter(unspaced).withColumn("text", apart), n, containment, recall))
+
+
+def _contained(docs: DataFrame, items: DataFrame, n: int, containment: float, recall: float) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     hashes = n_hashes(containment, recall)
@@ -167,7 +203,7 @@ def contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containment:
         for frame, name in ((minima, "key"), (sized.select(F.explode("item_grams").alias("gram")), "gram"))
     ]
     hits = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.lower("text").alias("text"))
+        docs.select("doc_id", "text_id", F.lower("text").alias("text"))
         .filter("text IS NOT NULL")
         .mapInPandas(_search(n, hashes, classes, *maps), "doc_id long, text_id long, keys array<long>, grams array<long>")
         .checkpoint()

@@ -25,11 +25,23 @@ def test_equals_exact_containment(spark):
         have = grams((d or "").lower())
         for j, t in enumerate(items[:-1]):
             own = grams((t or "").lower())
-            if own and len(own & have) >= 0.8 * len(own):
+            if 0 < len((t or "").split()) < 5:  # the item's words in a row, anywhere
+                if f" {' '.join(t.lower().split())} " in f" {' '.join((d or '').lower().split())} ":
+                    want[i, j] = 1.0
+            elif own and len(own & have) >= 0.8 * len(own):
                 want[i, j] = round(len(own & have) / len(own), 6)
     assert got == want and len(want) > 10
 
 
+def test_items_shorter_than_an_ngram_inside_documents(spark):
+    rng = random.Random(6)
+    long = sentence(rng, 3_000)
+    docs = [f"{long} The Blue whale {long}", f"{long} blue the whale", "the blue", "whale", f"{long} 昨天北京的天气非常好。", "天气好", f"x{long} plum"]
+    items = [(0, "the blue whale"), (1, "plum"), (2, "北京的天气非常"), (3, "the blue whale sings")]
+    found = contained_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, 0, 1.0), (4, 2, 1.0), (6, 1, 1.0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     some = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
