@@ -1,7 +1,9 @@
 """Removal of long passages that stand in an earlier document too.
 
-A repeated passage is an inner node, at least ``window`` words deep, of the
-suffix tree of all documents.  That tree is built in pieces that fit a task:
+Suffixes with the same first ``window`` words would hang below one node of a
+suffix tree of all documents.  Only these groups are needed, not the tree's
+inner nodes or longest repeats, so they are found without building the tree, in
+pieces that fit a task:
 
 1. Every window of ``window`` words has an anchor: the leftmost of its k-word
    phrases with the smallest hash, lengthened to more than half the window on
@@ -10,9 +12,8 @@ suffix tree of all documents.  That tree is built in pieces that fit a task:
    of the texts that can repeat; common short lines don't.
 2. The suffixes that start there are dealt out by anchor phrase, neighbours
    together as one segment, and the anchors are packed into groups of bounded
-   size.  Each group builds its subtree: suffixes are ranked by prefixes of
-   doubling length, and suffixes of equal rank at depth ``window`` hang below
-   one node.
+   size.  In each group, suffixes are ranked by prefixes of doubling length;
+   those of equal rank at depth ``window`` start with the same words.
 3. An anchor with more segments than a task should hold gets the longest
    prefix instead: its suffixes are dealt out by all ``window`` words, so each
    group is a single node and needs only its smallest document, which is
