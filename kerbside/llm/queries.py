@@ -11,17 +11,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import fingerprints, language_model, token_files
+from kerbside.llm import fingerprints, language_model, merkle, token_files
 from kerbside.llm.decontamination import contained_items
 from kerbside.llm.mixing import mix_sizes
 from kerbside.llm.near_duplicates import ngram_jaccard_join
 from kerbside.llm.page_text import extract_main_text
 from kerbside.llm.repeated_passages import remove_repeated_passages
+from kerbside.llm.resampling import resample
 from kerbside.llm.sharding import shard_documents
+from kerbside.llm.token_counts import token_count
 from kerbside.llm.toxicity import fit_toxicity, toxicity
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 END_ID = 2
+CONTEXT = 2048
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -121,3 +124,39 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page."""
     return extract_main_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context of the model."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = read(spark, root, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), tokenizer).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Proof of every document in the Merkle manifest, tried on a copy in which every other document lost its line feeds."""
+    docs = read(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    touched = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    text = F.when(touched, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", merkle.row_hash(*others, F.col("text")).alias("leaf"), merkle.row_hash(*others, text).alias("presented")
+    )
+    proofs = merkle.dataset_proofs(leaves, "source", "doc_id", "leaf")
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_hash(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.col("presented"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    return resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10, n=1, least_words=20, seed=2024)
