@@ -187,6 +187,7 @@ def dataset_proofs(rows: DataFrame, tree: str, order: str, leaf: str) -> DataFra
     leaves, so leave out texts.
     """
     leaves = rows.select(F.col(tree).alias("tree"), F.col(order).alias("key"), F.col(leaf).alias("leaf"), F.struct("*").alias("row"))
+    leaves = stored(leaves)  # ranging reads its input twice, and hashing reads whole texts
     trees = grow(leaves, [F.col("key").asc_nulls_first(), F.col("leaf").asc()])
     tops = trees.roots.select(F.lit(0).alias("tree"), F.col("root").alias("leaf"), F.struct("tree", "tier").alias("row"))
     whole = grow(tops, [F.col("row.tree").asc_nulls_first()])

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.llm.ordering import numbered
+from kerbside.llm.storage import stored
 
 #: Distinct n-grams that a task counts before it sums them by bucket.
 MOST_SEEN = 1_000_000
@@ -118,6 +119,6 @@ def resample(
         {"score": F.col("weight") + gumbel_noise(F.col("doc_id"), seed), "eligible": F.col("n_words") >= least_words}
     )
     order = [F.col("score").desc(), F.col("doc_id").asc_nulls_last(), F.col("weight").desc()]
-    ranked = numbered(scored, ["eligible"], order)
+    ranked = numbered(stored(scored), ["eligible"], order)  # ranging reads its input twice
     drawn = F.col("eligible") & (F.col("place") < F.floor(F.col("size") * percent / 100))
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(drawn, F.col("place") + 1).alias("rank"))
