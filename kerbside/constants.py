@@ -23,6 +23,9 @@ TRANSACTION = "Transaction"
 EXIT = "Exit"
 STAY_MOVEMENT_TYPES = (ENTRY, REJECTION, TRANSACTION, EXIT)
 
+# Texts that feeds write where they know no plate.
+PLATE_PLACEHOLDERS = ("#", "TBC", "UNKNOWN", "NONE")
+
 # Source system tags of the unified transaction table.
 BOOKING_SOURCE = "CHAUNTRY"
 VALET_SOURCE = "FLASH_VALET"

@@ -74,11 +74,14 @@ def decode_extract(responses: DataFrame) -> DataFrame:
 def first_usable_state(responses: DataFrame, states: DataFrame) -> DataFrame:
     """Per plate (white space removed): the highest-priority state with a usable answer, or '' and ''.
 
+    If a state has several usable answers, the smallest VIN counts, a missing one last.
+
     Columns: plate, state, vin, priority (NULL when no state answered).
     """
     parsed = responses.select(strip_whitespace("plate").alias("plate"), "state", "status", decode_fields("body").alias("_f"))
     ranked = parsed.join(states, on="state", how="left")  # other states never win, but their plates stay
-    usable = F.when(F.col("priority").isNotNull() & is_usable_decode("status", F.col("_f")), F.struct("priority", "state", F.col("_f")["vin"].alias("vin")))
+    vin = F.col("_f")["vin"]
+    usable = F.when(F.col("priority").isNotNull() & is_usable_decode("status", F.col("_f")), F.struct("priority", "state", vin.isNull().alias("no_vin"), vin.alias("vin")))
     best = ranked.groupBy("plate").agg(F.min(usable).alias("best"))
     return best.select(
         "plate",
@@ -92,12 +95,14 @@ def best_market_response(market: DataFrame) -> DataFrame:
     """One stored market response per VIN, parsed into ``_m`` (see :func:`market_fields`).
 
     When a VIN has differing stored responses, the most useful one wins: one
-    with a clean value, then an HTTP 200, then the smallest body text.
+    with a clean value, then an HTTP 200, then the smallest body text, a missing
+    body last.
     """
     m = market.select("vin", "status", "transport_error", "body").distinct().withColumn("_m", market_fields("body"))
     rank = F.struct(
         F.col("_m.clean_market_value").isNull().alias("unpriced"),
         ~F.coalesce(F.col("status") == 200, F.lit(False)).alias("not_ok"),
+        F.col("body").isNull().alias("no_body"),
         F.col("body"),
         F.col("transport_error"),
     )

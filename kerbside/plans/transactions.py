@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside import constants as C
 from kerbside.functions.columns import canonical_plate, is_valid_plate
-from kerbside.operators import feeds, gate
+from kerbside.operators import consolidation, feeds, gate
 from kerbside.session import table_path
 from kerbside.sources.sinks import replace_table
 from kerbside.sources.tables import read_table
@@ -36,6 +36,11 @@ def parking_transactions(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(unified_transactions(spark, root), table_path(spark, "silver", "parking_transaction"))
 
 
+def consolidated_stays(spark: SparkSession, root: str) -> DataFrame:
+    """One record per real stay, merged from what booking, valet and gate feeds report about a car at one time."""
+    return consolidation.consolidated_stays(parking_transactions(spark, root))
+
+
 def next_movement(spark: SparkSession, root: str) -> DataFrame:
     """Every Entry or Transaction event with the plate's next such event (NULL on the last)."""
     return gate.next_movement(_gate(spark, root))
@@ -301,6 +306,30 @@ SELECT nt, na, "Time", nt, "PlateNo", "CarparkDesig", 'SKIDATA' FROM nm
 WHERE "MovementTypeDesig" = 'Entry' AND ntype = 'Transaction'
 """
 
+CONSOLIDATED_STAYS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT * REPLACE (upper(regexp_replace(license_plate_number, '\\s+', '', 'g')) AS license_plate_number)
+  FROM ({PARKING_TRANSACTIONS_SQL}) x WHERE exit_date >= entry_date
+), v AS (
+  SELECT * FROM t WHERE license_plate_number NOT IN ('', '#', 'TBC', 'UNKNOWN', 'NONE') AND NOT starts_with(license_plate_number, '0')
+), f AS (
+  SELECT *, max(exit_date) OVER (PARTITION BY license_plate_number ORDER BY entry_date, exit_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+  FROM v
+), s AS (
+  SELECT *, max(CASE WHEN until IS NULL OR entry_date > until THEN entry_date END)
+              OVER (PARTITION BY license_plate_number ORDER BY entry_date) AS stay
+  FROM f
+)
+SELECT license_plate_number AS plate, stay AS entry_date, max(exit_date) AS exit_date,
+       first(parking_lot_location ORDER BY entry_date, parking_lot_location NULLS LAST) AS parking_lot_location,
+       count(*) AS records, count(DISTINCT source_system_name) AS sources,
+       coalesce(sum(revenue) FILTER (WHERE source_system_name = 'CHAUNTRY'), 0) AS booking_revenue,
+       coalesce(sum(revenue) FILTER (WHERE source_system_name = 'FLASH_VALET'), 0) AS valet_revenue,
+       coalesce(sum(revenue) FILTER (WHERE source_system_name = 'SKIDATA'), 0) AS gate_revenue
+FROM s GROUP BY 1, 2
+"""
+
 ADJACENT_ENTRY_PAYMENT_SQL = """
 WITH nm AS (
   SELECT "Time", "PlateNo", "CarparkDesig", "MovementTypeDesig",
