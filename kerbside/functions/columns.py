@@ -23,6 +23,11 @@ def upper_trim(c: Column | str) -> Column:
     return F.upper(F.trim(col(c)))
 
 
+def outer_trim(c: Column | str) -> Column:
+    """Outer white space of any kind removed; case kept."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """All white space removed; case kept."""
     return F.regexp_replace(col(c), _WHITESPACE, "")

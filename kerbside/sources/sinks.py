@@ -30,6 +30,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; Spark marks it last."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def create_empty_table(spark: SparkSession, path: str, schema: StructType | str, partition_by: list[str] | None = None) -> DataFrame:
     """Create an empty table with ``schema`` at ``path`` unless a table is already there."""
     empty = spark.createDataFrame([], schema)
