@@ -9,18 +9,19 @@ the previous Entry for stays.  Each micro-batch:
 1. stores its events under (plate bucket, batch id), sorted by month so later
    reads skip older row groups, and the latest anchor of each (bucket, plate,
    month) it brought;
-2. finds, per touched plate, the month of the latest anchor before its
-   earliest new event, and per bucket the earliest such month ``m0``;
-3. recomputes the bucket's results from its stored events of months >= ``m0``,
-   writes them under (bucket, batch id) and logs that this batch now covers
-   months >= ``m0`` of the bucket.
-
-Readers keep, per (bucket, month), the results of the latest batch covering
-that month, so results a late event changed are replaced even when they
-vanished.  On-time events touch only the current month; a late event reaches
-back only to its plate's previous anchor.  A plate holding a large share of
-all events is recomputed over those recent months only, never over its whole
-history, and the recompute itself spreads each plate over day buckets.  A
+2. finds, per touched plate, the month ``m0`` of the latest anchor before its
+   earliest new event;
+3. recomputes the results of the touched plates from their stored events of
+   months >= ``m0``, writes them under (bucket, batch id) and logs that this
+   batch now covers the plate's months >= ``m0``.
+
+Readers keep, per plate and month, the results of the latest batch covering
+them, so results a late event changed are replaced even when they vanished.
+Plates without new events are neither read again nor rewritten, whatever
+bucket they share.  On-time events touch only the current month; a late event
+reaches back only to its plate's previous anchor.  A plate holding a large
+share of all events is recomputed over those recent months only, never over its
+whole history, and the recompute itself spreads each plate over day buckets.  A
 replayed batch rewrites its own folders, so nothing is counted twice; no event
 is dropped for lateness.
 """
@@ -32,15 +33,22 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from kerbside.sources.sinks import read_or_empty
 from kerbside.streaming.incremental import plate_partition
 
 BUCKET, MONTH, BATCH = "_bucket", "_month", "_batch"
+PLATE = [BUCKET, "_null", "_plate"]
 _MIN_INT = -(2**31)
 COVERAGE_SCHEMA = StructType(
-    [StructField(BUCKET, IntegerType()), StructField("_from", IntegerType()), StructField(BATCH, LongType())]
+    [
+        StructField("_null", BooleanType()),
+        StructField("_plate", StringType()),
+        StructField("_from", IntegerType()),
+        StructField(BUCKET, IntegerType()),
+        StructField(BATCH, LongType()),
+    ]
 )
 
 
@@ -50,6 +58,11 @@ def month_cell(ts: str) -> Column:
     return F.coalesce(F.year(c) * 12 + F.month(c) - 1, F.lit(_MIN_INT))
 
 
+def _plate_columns(key: str) -> list[Column]:
+    """A plate as two columns that are never NULL, so that plates join."""
+    return [F.col(key).isNull().alias("_null"), F.coalesce(F.col(key), F.lit("")).alias("_plate")]
+
+
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
@@ -105,13 +118,12 @@ class SuffixRecompute:
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        k = self.key
         # Touched buckets are at most the number of buckets, a small bounded list.
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
         _overwrite(rows.sortWithinPartitions(MONTH), self.events_path, BUCKET, BATCH)
-        plate = [F.col(k).isNull().alias("_null"), F.coalesce(F.col(k), F.lit("")).alias("_plate")]
+        plate = _plate_columns(self.key)
         anchors = rows.filter(self.is_anchor).groupBy(BUCKET, BATCH, MONTH, *plate).agg(
             F.max(self._okey()).alias("_anchor")
         )
@@ -121,20 +133,18 @@ class SuffixRecompute:
         first_new = rows.groupBy(BUCKET, *plate).agg(F.min(self._okey()).alias("_t0"), F.min(MONTH).alias("_m0"))
         stored_anchors = spark.read.schema(anchors.schema).parquet(self.anchors_path).filter(F.col(BUCKET).isin(touched))
         before = (
-            stored_anchors.join(first_new, on=[BUCKET, "_null", "_plate"])
+            stored_anchors.join(first_new, on=PLATE)
             .filter(F.col("_anchor") < F.col("_t0"))
-            .groupBy(BUCKET, "_null", "_plate")
+            .groupBy(*PLATE)
             .agg(F.max(MONTH).alias("_ma"))
         )
-        starts = (
-            first_new.join(before, on=[BUCKET, "_null", "_plate"], how="left")
-            .groupBy(BUCKET)
-            .agg(F.min(F.coalesce("_ma", "_m0")).cast("int").alias("_from"))
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        coverage = first_new.join(before, on=PLATE, how="left").select(
+            "_null",
+            "_plate",
+            F.coalesce("_ma", "_m0").cast("int").alias("_from"),
+            BUCKET,
+            F.lit(batch_id).cast("long").alias(BATCH),
         )
-        # One start month per touched bucket: a small bounded table.
-        coverage = spark.createDataFrame(starts.collect(), COVERAGE_SCHEMA)
-        window = F.broadcast(coverage.select(BUCKET, "_from"))
         events_schema = StructType(
             self.schema.fields
             + [StructField(BUCKET, IntegerType()), StructField(BATCH, LongType()), StructField(MONTH, IntegerType())]
@@ -143,31 +153,35 @@ class SuffixRecompute:
             spark.read.schema(events_schema)
             .parquet(self.events_path)
             .filter(F.col(BUCKET).isin(touched))
-            .join(window, on=BUCKET)
+            .select("*", *plate)
+            .join(coverage.drop(BATCH), on=PLATE)
             .filter(F.col(MONTH) >= F.col("_from"))
+            .select(*self.schema.names)
         )
-        result = self.recompute(stored.drop(BUCKET, BATCH, MONTH, "_from"))
+        result = self.recompute(stored)
         result = (
             result.withColumn(BUCKET, plate_partition(self.result_key, self.partitions))
             .withColumn(MONTH, month_cell(self.result_time))
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
         )
         _overwrite(result, self.result_path, BUCKET, BATCH)
+        # Last, so that readers keep the earlier results until these are there.
         _overwrite(coverage, self.coverage_path, BUCKET, BATCH)
 
     def read(self, spark, schema: StructType) -> DataFrame:
-        """The maintained results: per (bucket, month) those of the latest batch covering it."""
+        """The maintained results: per plate and month those of the latest batch covering them."""
         full = StructType(
             schema.fields
             + [StructField(MONTH, IntegerType()), StructField(BUCKET, IntegerType()), StructField(BATCH, LongType())]
         )
-        results = read_or_empty(spark, self.result_path, full)
+        results = read_or_empty(spark, self.result_path, full).select("*", *_plate_columns(self.result_key))
         coverage = read_or_empty(spark, self.coverage_path, COVERAGE_SCHEMA)
-        cells = results.select(BUCKET, MONTH).distinct()
         latest = (
-            cells.join(coverage, on=BUCKET)
+            results.select(*PLATE, MONTH)
+            .distinct()
+            .join(coverage, on=PLATE)
             .filter(F.col("_from") <= F.col(MONTH))
-            .groupBy(BUCKET, MONTH)
+            .groupBy(*PLATE, MONTH)
             .agg(F.max(BATCH).alias(BATCH))
         )
-        return results.join(latest, on=[BUCKET, MONTH, BATCH], how="left_semi").select(*[f.name for f in schema.fields])
+        return results.join(latest, on=[*PLATE, MONTH, BATCH], how="left_semi").select(*schema.names)

@@ -102,6 +102,32 @@ def _write_rows(spark, folder, name, rows, schema, stamp):
     os.utime(path, (stamp, stamp))
 
 
+def test_only_plates_with_new_events_are_rewritten(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kerbside.session import stream_state_path
+    from kerbside.sources.tables import SCHEMAS
+
+    live, schema = tempfile.mkdtemp(prefix="kerbside-touched-"), SCHEMAS["gate_movements"]
+    # Made-up stays of three plates that share one bucket; then one of them comes back.
+    event = lambda i, plate, kind, hour, day=5: (i, "Lot A", plate, Decimal("9.00"), kind, dt.datetime(2024, 3, day, hour))
+    first = [event(2 * i + j, p, kind, 10 + j) for i, p in enumerate(["AB1", "CD2", None]) for j, kind in enumerate(["Entry", "Transaction"])]
+    _write_rows(spark, live, "gate_movements-000.parquet", first, schema, 1_700_000_000)
+    for name in ("car_bookings", "valet_tickets"):
+        _write_rows(spark, live, f"{name}-000.parquet", [], SCHEMAS[name], 1_700_000_000)
+    globs = {n: f"{n}-*.parquet" for n in ("car_bookings", "valet_tickets", "gate_movements")}
+    assert jobs.maintain_transactions(spark, live, globs=globs, partitions=1).count() == 3
+    again = [event(90, "CD2", "Entry", 8, day=9), event(91, "CD2", "Transaction", 9, day=9)]
+    _write_rows(spark, live, "gate_movements-001.parquet", again, schema, 1_700_000_001)
+    out = jobs.maintain_transactions(spark, live, globs=globs, partitions=1).collect()
+    assert Counter(r.license_plate_number for r in out) == {"AB1": 1, "CD2": 2, None: 1}
+    state = stream_state_path(spark, "parking_transaction", live, "|".join(f"{k}={v}" for k, v in sorted(globs.items())))
+    written = spark.read.parquet(f"{state}/gate/results").groupBy("_batch", "license_plate_number").count().collect()
+    assert {r.license_plate_number for r in written if r._batch == 0} == {"AB1", "CD2", None}
+    assert {r.license_plate_number for r in written if r._batch == 1} == {"CD2"}
+
+
 def test_late_entry_replaces_the_pair_it_changes(spark):
     import datetime as dt
     from decimal import Decimal
