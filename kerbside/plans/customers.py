@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import value_band
-from kerbside.operators import graph, reporting, vehicles
+from kerbside.operators import graph, reporting, segmentation, vehicles
 from kerbside.plans.reports import VEHICLE_VALUES_SQL
-from kerbside.session import bounded_broadcast
+from kerbside.session import bounded_broadcast, table_path
+from kerbside.sources.sinks import replace_table
 from kerbside.sources.tables import read_table
 
 
@@ -84,6 +85,17 @@ def customer_lot_value_segments(spark: SparkSession, root: str) -> DataFrame:
     return both.groupBy("main_lot", value_band("m").alias("value_band")).agg(F.count(F.lit(1)).alias("customers"))
 
 
+def customer_behavior_segments(spark: SparkSession, root: str, segments: int = 5) -> DataFrame:
+    """Each known customer's parking habits, payments and vehicle value, and the segment of similar customers.
+
+    Writes the measures as the table ``customer_measures``.
+    """
+    measures = segmentation.customer_measures(
+        read_table(spark, root, "fact_parking"), read_table(spark, root, "dim_lot"), _values(spark, root)
+    )
+    return segmentation.segment_customers(replace_table(measures, table_path(spark, "gold", "customer_measures")), segments)
+
+
 def loyal_plate_worklist(spark: SparkSession, root: str, min_ltv: int = 10000, min_count: int = 20) -> DataFrame:
     """Unattempted plates of high-value customers with many transactions.
 
@@ -209,3 +221,20 @@ cc(c, r) AS (
 g AS (SELECT c, min(r) AS group_id, count(DISTINCT r) AS group_size FROM cc GROUP BY c)
 SELECT c AS fk_parkingcustomer, group_id, group_size FROM g
 """
+
+CUSTOMER_MEASURES_SQL = f"""
+WITH v AS (
+  SELECT upper(regexp_replace(license_plate_number, '\\s+', '', 'g')) AS plate, avg(clean_market_value) AS value
+  FROM ({VEHICLE_VALUES_SQL}) x GROUP BY 1
+), f AS (
+  SELECT *, upper(regexp_replace(plateno, '\\s+', '', 'g')) AS plate,
+         CAST(try_strptime(CAST(fk_exitdate AS VARCHAR), '%Y%m%d') AS DATE)
+           - CAST(try_strptime(CAST(fk_entrydate AS VARCHAR), '%Y%m%d') AS DATE) AS days,
+         CASE WHEN fk_parkingattributes IN (SELECT pk_parkingattributes FROM dim_lot WHERE carparklocation IN ('Terminal 1 Valet', 'Terminal 2 Valet'))
+              THEN 1 ELSE 0 END AS valet
+  FROM fact_parking WHERE fk_parkingcustomer <> -1
+)
+SELECT fk_parkingcustomer, count(*) AS transactions, CAST(sum(revenue) AS DOUBLE) / count(revenue) AS mean_revenue,
+       avg(days) AS mean_stay_days, avg(valet) AS valet_share, avg(value) AS mean_vehicle_value
+FROM f LEFT JOIN v USING (plate) GROUP BY 1
+"""
