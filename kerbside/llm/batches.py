@@ -36,7 +36,7 @@ def balanced(texts: pa.Array, most: int) -> Iterator[list[tuple[int, bytes]]]:
         yield batch
 
 
-class Memory(dict):
+class Memory:
     """Values of keys, for as long as the keys keep coming up.
 
     When about ``most`` bytes are full, keys that did not come up since the
@@ -46,18 +46,18 @@ class Memory(dict):
     ENTRY = 120  # bytes an entry takes besides its key
 
     def __init__(self, most: int):
-        super().__init__()
-        self.most, self.taken, self.before = most, 0, {}
+        self.most, self.taken = most, 0
+        self.held: dict = {}
+        self.before: dict = {}
 
-    def learn(self, keys: set, work_out: Callable[[list], Iterable]) -> None:
-        """Make sure that all ``keys`` are in the memory."""
+    def learn(self, keys: set, work_out: Callable[[list], Iterable]) -> dict:
+        """A table with the values of all ``keys`` (and others); ``work_out`` gives those of unknown ones."""
         if self.taken > self.most:
-            self.before = dict(self)
-            self.clear()
-            self.taken = 0
-        new = keys.difference(self)
-        old = new.intersection(self.before)
-        self.update((k, self.before.pop(k)) for k in old)
-        unknown = list(new - old)
-        self.update(zip(unknown, work_out(unknown), strict=True))
+            self.before, self.held, self.taken = self.held, {}, 0
+        held, before = self.held, self.before
+        new = keys.difference(held)
+        unknown = [k for k in new if k not in before]
+        held.update((k, before[k]) for k in new if k in before)
+        held.update(zip(unknown, work_out(unknown), strict=True))
         self.taken += sum(map(len, new)) + self.ENTRY * len(new)
+        return held

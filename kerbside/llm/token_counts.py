@@ -47,9 +47,9 @@ class Counter:
         totals = np.zeros(len(texts), np.int64)
         for part in balanced(texts, batch):
             words = [text.split() for _, text in part]
-            self.known.learn(set().union(*words), self._encode)
+            lengths = self.known.learn(set().union(*words), self._encode)
             for (row, _), found in zip(part, words):
-                totals[row] += sum(map(self.known.__getitem__, found))
+                totals[row] += sum(map(lengths.__getitem__, found))
         return totals
 
 

@@ -54,4 +54,4 @@ def test_frequent_keys_stay_in_memory():
     asked, memory = [], Memory(2_000)
     for i in range(200):
         memory.learn({b"often", b"%d" % i}, lambda keys: asked.extend(keys) or keys)
-    assert asked.count(b"often") == 1 and len(asked) == 201 and len(memory) + len(memory.before) < 50
+    assert asked.count(b"often") == 1 and len(asked) == 201 and len(memory.held) + len(memory.before) < 50
