@@ -74,6 +74,9 @@ def fetch_decodes(
 ) -> DataFrame:
     """Ask the plate-to-VIN service state by state, stopping at the first usable answer.
 
+    It also stops at a state that gave no answer after all retries: a later
+    state must not win over one that was not reached.  Such a plate's last row
+    shows the failure, and the plate can be asked again.
     ``plates`` has a ``plate`` column (white space already removed).  Yields one
     row per request sent.  ``requests_per_second`` is the service's limit,
     divided evenly among the ``tasks`` concurrent tasks.
@@ -88,7 +91,7 @@ def fetch_decodes(
                 for state in states:
                     status, body, error = _call(client, f"/{quote(plate, safe='')}/{state}", retries, pause)
                     out.append((plate, state, status, body, error))
-                    if usable_decode(status, body):
+                    if usable_decode(status, body) or status is None or status in RETRY_STATUSES:
                         break
             yield pd.DataFrame(out, columns=["plate", "state", "status", "body", "transport_error"]).astype(
                 {"status": "Int32"}

@@ -7,7 +7,7 @@ import datetime as dt
 import logging
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import constants as C
@@ -29,6 +29,11 @@ def history_path(spark: SparkSession, root: str) -> str:
     return f"{table_path(spark, 'bronze', 'monthly_txn_sample')}/{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
+def load_log_path(spark: SparkSession, root: str) -> str:
+    """Load messages of the samples drawn from the input folder ``root``, one row a run date."""
+    return f"{table_path(spark, 'bronze', 'monthly_txn_sample_load_log')}/{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def _fact_and_lots(spark: SparkSession, root: str):
     return read_table(spark, root, "fact_parking"), read_table(spark, root, "dim_lot")
 
@@ -46,8 +51,8 @@ def monthly_sample(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN,
     start = sampling.add_months(sampling.month_floor(as_of), -1)
     message = sampling.load_message(stored.count(), start, sampling.month_floor(as_of))
     LOG.info(message)
-    log = spark.createDataFrame([(as_of, message)], "run_date DATE, message STRING")
-    replace_partitions(log, table_path(spark, "bronze", "monthly_txn_sample_load_log"), ["run_date"])
+    log = spark.createDataFrame([(as_of, message, root)], "run_date DATE, message STRING, inputs STRING")
+    replace_partitions(log, load_log_path(spark, root), ["run_date"])
     return stored.select(*sampling.SAMPLE_COLUMNS)
 
 
@@ -126,32 +131,24 @@ def lot_population(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN)
     )
 
 
+def sample_size(population: Column, z: float = 1.96, margin: float = 0.05, p: float = 0.5) -> Column:
+    """Cochran's sample size with finite-population correction: ``n0 = z^2 p (1 - p) / e^2``, ``n = ceil(n0 / (1 + (n0 - 1) / N))``."""
+    n0 = z * z * p * (1 - p) / (margin * margin)
+    return F.ceil(F.lit(n0) / (F.lit(1.0) + (F.lit(n0) - F.lit(1.0)) / population)).cast("bigint")
+
+
 def required_sample_size(
     spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN, z: float = 1.96, margin: float = 0.05, p: float = 0.5
 ) -> DataFrame:
-    """Per-lot sample size from Cochran's formula with finite-population correction.
-
-    ``n0 = z^2 p (1 - p) / e^2`` and ``n = ceil(n0 / (1 + (n0 - 1) / N))`` with
-    ``N`` the lot's mean monthly transactions.
-    """
-    n0 = z * z * p * (1 - p) / (margin * margin)
+    """Per-lot sample size for the lot's mean monthly transactions."""
     pop = lot_population(spark, root, as_of)
-    size = F.ceil(F.lit(n0) / (F.lit(1.0) + (F.lit(n0) - F.lit(1.0)) / F.col("avg_monthly_txns")))
     return pop.select(
         "parking_lot_location",
         F.col("avg_monthly_txns").alias("population"),
-        size.cast("bigint").alias("sample_size"),
+        sample_size(F.col("avg_monthly_txns"), z, margin, p).alias("sample_size"),
     )
 
 
-def required_sample_size_for(population: float, z: float = 1.96, margin: float = 0.05, p: float = 0.5) -> int:
-    """The same formula for one population, for planning quotas by hand."""
-    import math
-
-    n0 = z * z * p * (1 - p) / (margin * margin)
-    return math.ceil(n0 / (1 + (n0 - 1) / population))
-
-
 def sample_coverage(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN, seed: int = 0) -> DataFrame:
     """Per lot of one month's sample: sampled rows, rows whose plate already has a value, and the share."""
     fact, dim_lot = _fact_and_lots(spark, root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside import constants as C
 from kerbside.functions.columns import canonical_plate, is_valid_plate
 from kerbside.operators import consolidation, feeds, gate
-from kerbside.session import table_path
+from kerbside.session import bounded_broadcast, table_path
 from kerbside.sources.sinks import replace_table
 from kerbside.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def first_plates_events(spark: SparkSession, root: str, n: int = 100) -> DataFra
     """All gate events of the first ``n`` distinct plates in binary order: a bounded working subset."""
     ev = _gate(spark, root)
     plates = ev.select("PlateNo").filter(F.col("PlateNo").isNotNull()).distinct().orderBy("PlateNo").limit(n)
-    return ev.join(F.broadcast(plates), on="PlateNo", how="left_semi").select(*ev.columns)
+    return ev.join(bounded_broadcast(plates), on="PlateNo", how="left_semi").select(*ev.columns)
 
 
 def transactions_by_source_month(spark: SparkSession, root: str) -> DataFrame:

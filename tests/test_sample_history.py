@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import sampling as sampling_ops
 from kerbside.plans import sampling
-from kerbside.session import table_path
 from kerbside.sources.sinks import read_or_empty
 from tests.conftest import data_dir
 
@@ -15,7 +14,7 @@ def test_rerun_replaces_the_month_and_logs_the_load(spark):
     again = sampling.monthly_sample(spark, root).count()
     history = read_or_empty(spark, sampling.history_path(spark, root), sampling_ops.SAMPLE_SCHEMA)
     assert first == again == history.filter(F.col("import_date") == F.lit(sampling.DEFAULT_RUN)).count()
-    log = spark.read.parquet(table_path(spark, "bronze", "monthly_txn_sample_load_log"))
+    log = spark.read.parquet(sampling.load_log_path(spark, root))
     messages = [r.message for r in log.filter(F.col("run_date") == F.lit(sampling.DEFAULT_RUN)).collect()]
     assert messages == [f"Inserted {first} rows for [2025-11-01,2025-12-01)"]
 

@@ -17,7 +17,7 @@ def client_of(answers):
     return lambda: lambda path: answers.get(path, (404, "{}"))
 
 
-def test_decodes_stop_at_the_first_usable_state(spark):
+def test_decodes_stop_at_the_first_usable_or_unreachable_state(spark):
     answers = stored(spark, "decode_responses", "plate", "state")
     plates = sorted({path.split("/")[1] for path in answers})
     want = Counter()
@@ -66,3 +66,19 @@ def test_stored_answers_are_not_bought_again_and_failures_are(spark, tmp_path):
     (tmp_path / "up").touch()
     assert run(["A1", "B2", "C3"]) == ([("A1", 200), ("B2", 200), ("C3", 200)], 1)
     assert run(["A1", "B2", "C3"])[1] == 0
+
+
+def test_a_state_that_gives_no_answer_ends_the_cascade(spark):
+    # Made-up service: the second state never answers, the third would.
+    usable = '{"data": {"intro": {"vin": "V"}, "basic": {"make": "M", "model": "N", "year": 1}}}'
+
+    def client():
+        def ask(path):
+            if path.endswith(C.STATE_PRIORITY[1]):
+                raise TimeoutError("no answer")
+            return (200, usable) if path.endswith(C.STATE_PRIORITY[2]) else (404, "{}")
+
+        return ask
+
+    got = service.fetch_decodes(spark.createDataFrame([("A1",)], "plate string"), client, tasks=1, retries=0).collect()
+    assert [(r.state, r.status) for r in got] == [(C.STATE_PRIORITY[0], 404), (C.STATE_PRIORITY[1], None)]

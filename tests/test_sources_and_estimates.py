@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from kerbside.operators import photos
 from kerbside.plans import reports, sampling, transactions
 from kerbside.sources.csv_reads import read_csv_by_name
 from kerbside.sources.images import scan_images
+from kerbside.sources.sinks import preview, publish_view
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -50,8 +52,33 @@ def test_scan_images_matches_extensions_in_any_case(spark):
     assert got == want
 
 
-def test_sample_sizes_follow_cochran():
-    assert [sampling.required_sample_size_for(n) for n in (21000, 40000, 940, 850)] == [378, 381, 273, 265]
+def test_sample_sizes_follow_cochran(spark):
+    lots = spark.createDataFrame([(i, float(n)) for i, n in enumerate((21000, 40000, 940, 850))], "lot int, n double")
+    assert [r[0] for r in lots.orderBy("lot").select(sampling.sample_size(F.col("n"))).collect()] == [378, 381, 273, 265]
+
+
+def test_damaged_and_quoted_csv_lines(spark, tmp_path):
+    # Made-up files: quotes, commas and empty cells; headers spelled otherwise; a damaged line of very many commas.
+    (tmp_path / "a.csv").write_text('Image Name,plate_text,score,note\n"x, ""1"".jpg",AB1,0.5,n\n,,,\n' + "," * 300_000 + "\n")
+    (tmp_path / "b.csv").write_text('score,IMAGE_PATH\nbad,/p\n"2",""\n')
+    got = read_csv_by_name(spark, str(tmp_path), photos.READS_SCHEMA).collect()
+    none = (None,) * 5
+    assert Counter(map(tuple, got)) == Counter(
+        [(None, 'x, "1".jpg', None, "AB1", 0.5), none, none, ("/p", None, None, None, None), ("", None, None, None, 2.0)]
+    )
+
+
+def test_no_reads_leave_earlier_output(spark, tmp_path):
+    reads = spark.createDataFrame([("/p", "p", 0, "AB1", 0.5)], photos.READS_SCHEMA)
+    assert photos.write_reads_csv(reads, str(tmp_path / "out"))
+    assert not photos.write_reads_csv(reads.limit(0), str(tmp_path / "out"))
+    assert read_csv_by_name(spark, str(tmp_path / "out"), photos.READS_SCHEMA).count() == 1
+
+
+def test_views_and_previews(spark):
+    plates = publish_view(spark.createDataFrame([("B",), ("A",), ("C",)], "plate string"), "some_plates")
+    assert spark.sql("SELECT count(*) FROM some_plates").first()[0] == 3
+    assert [r.plate for r in preview(plates, 2, "plate").collect()] == ["A", "B"]
 
 
 def test_crop_geometry_example(spark):
