@@ -25,7 +25,7 @@ def test_decodes_stop_at_the_first_usable_or_unreachable_state(spark):
         for state in C.STATE_PRIORITY:
             status, body = answers.get(f"/{plate}/{state}", (404, "{}"))
             want[plate, state, status, body] += 1
-            if service.usable_decode(status, body):
+            if service.usable_decode(status, body) or status in service.RETRY_STATUSES:
                 break
     asked = spark.createDataFrame([(p,) for p in plates * 2], "plate string")
     got = service.fetch_decodes(asked, client_of(answers), tasks=3, retries=0).collect()
