@@ -122,6 +122,58 @@ WIDE_KPI_COLUMNS = (
 AVERAGE_ORDER = ("t2_valet", "t1_valet", "t1_plaza", "t2_plaza")
 
 
+_SUMS = [f"{p}_revenue" for _, p in C.REPORTED_LOTS] + ["total_revenue"] + [f"{p}_txn_count" for _, p in C.REPORTED_LOTS] + ["total_txn_count"]
+_FLAGS = [f"in_{p}" for _, p in C.REPORTED_LOTS]
+
+
+def kpi_partials(rows: DataFrame) -> DataFrame:
+    """What each plate and each customer adds to a month's KPIs; partials of several batches merge.
+
+    One row per month and plate with its revenue, transactions and lots, and
+    one per month and customer with its lots.  ``of`` tells them apart and ``key``
+    is the plate or customer; transactions without a plate have one row, those
+    without a customer none.
+    """
+    flags = [F.max(_is(lot)).alias(f"in_{p}") for lot, p in C.REPORTED_LOTS]
+    sums = [F.sum(F.when(_is(lot), F.col("revenue")).otherwise(F.lit(0))).cast(MONEY_SUM).alias(f"{p}_revenue") for lot, p in C.REPORTED_LOTS]
+    counts = [F.count_if(_is(lot)).alias(f"{p}_txn_count") for lot, p in C.REPORTED_LOTS]
+    plates = rows.groupBy("snapshot_month", F.lit("plate").alias("of"), F.col("plateno").alias("key")).agg(
+        *sums, F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"), *counts, F.count(F.lit(1)).alias("total_txn_count"), *flags
+    )
+    customers = (
+        rows.filter(F.col("fk_parkingcustomer").isNotNull())
+        .groupBy("snapshot_month", F.lit("customer").alias("of"), F.col("fk_parkingcustomer").cast("string").alias("key"))
+        .agg(*flags)
+    )
+    return plates.unionByName(customers, allowMissingColumns=True)
+
+
+def merged_totals(partials: DataFrame, *groups: str) -> DataFrame:
+    """Sums and distinct counts of partials by ``groups``, among them the month and ``of``; each key counts once."""
+    keys = partials.groupBy(*groups, "key").agg(*[F.sum(c).alias(c) for c in _SUMS], *[F.max(c).alias(c) for c in _FLAGS])
+    known = F.col("key").isNotNull()
+    return keys.groupBy(*groups).agg(
+        *[F.sum(c).cast(MONEY_SUM if c.endswith("revenue") else "bigint").alias(c) for c in _SUMS],
+        *[F.count_if(known & F.col(c)).alias(c) for c in _FLAGS],
+        F.count_if(known).alias("in_any"),
+    )
+
+
+def kpis_of_totals(totals: DataFrame) -> DataFrame:
+    """The wide KPIs, one row per month, from totals of disjoint sets of keys."""
+    def distinct(flag: str, of: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("of") == of, F.col(flag))), F.lit(0)).cast("bigint").alias(name)
+
+    out = totals.groupBy("snapshot_month").agg(
+        *[F.sum(c).cast(MONEY_SUM if c.endswith("revenue") else "bigint").alias(c) for c in _SUMS],
+        *[distinct(f"in_{p}", "plate", f"distinct_{p}_plateno") for _, p in C.REPORTED_LOTS],
+        distinct("in_any", "plate", "total_distinct_plateno"),
+        *[distinct(f"in_{p}", "customer", f"distinct_{p}_parkingcustomer") for _, p in C.REPORTED_LOTS],
+        distinct("in_any", "customer", "total_distinct_parkingcustomers"),
+    )
+    return out.select(*WIDE_KPI_COLUMNS)
+
+
 def long_kpis(rows: DataFrame) -> DataFrame:
     """One row per month and lot that has kept rows: count, revenue, distinct plates and customers.
 

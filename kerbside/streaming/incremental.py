@@ -83,7 +83,8 @@ class PartitionedRecompute:
         if not touched:
             return
         (
-            rows.write.mode("overwrite")
+            rows.repartition(PART)  # one file a partition
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART, BATCH)
             .parquet(self.rows_path)
@@ -102,6 +103,7 @@ class PartitionedRecompute:
         )
         (
             result.unionByName(marker_rows)
+            .repartition(PART)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)

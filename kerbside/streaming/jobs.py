@@ -129,34 +129,39 @@ def stream_stays(
     return handler.read(spark, gate.match_stays(empty).schema)
 
 
-def _month_part(c: str):
-    return F.coalesce(F.date_format(F.col(c), "yyyy-MM"), F.lit("none"))
-
-
 def stream_snapshot_kpis(
-    spark: SparkSession, root: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, root: str, glob: str | None = None, max_files: int | None = None, buckets: int = 4
 ) -> DataFrame:
     """Keep the monthly lot KPIs current as fact files arrive; distinct counts stay exact.
 
-    Kept fact rows (reported lots, no error code) are stored per exit month,
-    and every batch recomputes the KPI rows of the months it touched.
+    Each batch is summed to one row per month and plate or customer, and only
+    these are stored, dealt into ``buckets`` by key.  Then the totals of the
+    months and buckets that the batch touched are merged anew; no transaction
+    is read twice.  More buckets suit small, frequent batches over many keys.
     """
     state = stream_state_path(spark, "snapshot_kpis", root, glob or "")
     facts = read_table_stream(spark, root, "fact_parking", glob, max_files)
     dim_lot = read_table(spark, root, "dim_lot")
-    row_schema = reporting.kpi_rows(spark.createDataFrame([], SCHEMAS["fact_parking"]), dim_lot).schema
+    groups = ["snapshot_month", "of", "bucket"]
+    part = F.concat_ws("-", F.coalesce(F.date_format("snapshot_month", "yyyy-MM"), F.lit("none")), "of", "bucket")
+
+    def partials(batch: DataFrame) -> DataFrame:
+        found = reporting.kpi_partials(reporting.kpi_rows(batch, dim_lot))
+        return found.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int"))
+
+    row_schema = partials(spark.createDataFrame([], SCHEMAS["fact_parking"])).schema
     handler = PartitionedRecompute(
-        rows_path=f"{state}/kpi_rows",
-        result_path=f"{state}/kpis",
+        rows_path=f"{state}/partials",
+        result_path=f"{state}/totals",
         row_schema=row_schema,
-        part_of_row=_month_part("snapshot_month"),
-        part_of_result=_month_part("snapshot_month"),
-        recompute=reporting.wide_kpis,
-        prepare=lambda batch: reporting.kpi_rows(batch, dim_lot),
+        part_of_row=part,
+        part_of_result=part,
+        recompute=lambda stored: reporting.merged_totals(stored, *groups),
+        prepare=partials,
     )
     _run(facts.writeStream.foreachBatch(handler), f"{state}/checkpoint")
-    out_schema = reporting.wide_kpis(spark.createDataFrame([], row_schema)).schema
-    return read_result(spark, f"{state}/kpis", out_schema, "string")
+    totals = reporting.merged_totals(spark.createDataFrame([], row_schema), *groups).schema
+    return reporting.kpis_of_totals(read_result(spark, f"{state}/totals", totals, "string"))
 
 
 class _BindReads:

@@ -90,6 +90,34 @@ def test_snapshot_kpi_stream_equals_batch(spark):
     same(out, batch)
 
 
+def test_a_late_fact_touches_only_its_month_and_keys(spark):
+    import glob
+
+    from kerbside.session import stream_state_path
+
+    files, live = stage(["fact_parking"], parts=2)
+    shutil.copy2(os.path.join(data_dir("sf0.01"), "dim_lot.parquet"), live)
+    release(files, live, 2)
+    pattern = "fact_parking-*.parquet"
+    before = jobs.stream_snapshot_kpis(spark, live, glob=pattern).collect()
+    state = stream_state_path(spark, "snapshot_kpis", live, pattern).removeprefix("file:")
+    written = lambda: {os.path.basename(os.path.dirname(p)): p for p in glob.glob(f"{state}/totals/_part=*/*.parquet")}
+    parts = written()
+    # The same transaction once more, as a late row: it adds revenue, but no new plate or customer.
+    table = pq.read_table(files["fact_parking"][0])
+    lots = {r[0] for r in spark.read.parquet(f"{live}/dim_lot.parquet").filter("carparklocation = 'Terminal 1 Parking Plaza'").collect()}
+    rows = table.to_pylist()
+    at = next(i for i, r in enumerate(rows) if r["errorcode"] == "" and r["plateno"] and r["fk_parkingcustomer"] and r["revenue"] and r["fk_parkingattributes"] in lots and r["fk_exitdate"])
+    pq.write_table(table.slice(at, 1), os.path.join(live, "fact_parking-900.parquet"))
+    after = jobs.stream_snapshot_kpis(spark, live, glob=pattern).collect()
+    month = f"{rows[at]['fk_exitdate']}"[:4] + "-" + f"{rows[at]['fk_exitdate']}"[4:6]
+    changed = {part for part, path in written().items() if parts.get(part) != path}
+    assert len(changed) == 2 and all(month in part for part in changed)
+    old, new = ({str(r.snapshot_month): r for r in x}[f"{month}-01"] for x in (before, after))
+    assert new.total_revenue == old.total_revenue + rows[at]["revenue"] and new.t1_plaza_txn_count == old.t1_plaza_txn_count + 1
+    assert [new[c] for c in new.__fields__ if "distinct" in c] == [old[c] for c in old.__fields__ if "distinct" in c]
+
+
 def _write_rows(spark, folder, name, rows, schema, stamp):
     """Write rows as one Parquet file typed like the table, with a given arrival time."""
     import pyarrow as pa
