@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside import constants as C
 from kerbside.functions.columns import canonical_plate, is_valid_plate
-from kerbside.operators import consolidation, feeds, gate
+from kerbside.operators import consolidation, feeds, gate, payment_audit
 from kerbside.session import bounded_broadcast, table_path
 from kerbside.sources.sinks import replace_table
 from kerbside.sources.tables import read_table
@@ -66,6 +66,14 @@ def match_stays_late_payment(spark: SparkSession, root: str) -> DataFrame:
     return gate.match_stays(_gate(spark, root), late_payment=True)
 
 
+def gate_payment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each gate stay with whether it was paid, booked or neither, and what such a stay usually costs."""
+    stays = gate.match_stays(_gate(spark, root), late_payment=True)
+    stays = replace_table(stays, table_path(spark, "silver", "gate_stay"))
+    audited = payment_audit.with_expected_fee(payment_audit.with_status(stays, read_table(spark, root, "car_bookings")))
+    return audited.drop("duration_in_mins")
+
+
 def label_movements(spark: SparkSession, root: str) -> DataFrame:
     """Each gate event with the entry time, exit time and revenue it contributes."""
     return gate.label_movements(_gate(spark, root))
@@ -403,6 +411,17 @@ FROM agg WHERE n_t > 0 OR n_x > 0
 MATCH_STAYS_SQL = _match_stays_sql(gate.STRICT_STEPS)
 MATCH_STAYS_LATE_PAYMENT_SQL = _match_stays_sql(gate.LATE_PAYMENT_STEPS)
 
+STAY_STATUS_SQL = f"""
+SELECT s.* EXCLUDE (duration_in_mins),
+       CASE WHEN revenue IS NOT NULL THEN 'paid'
+            WHEN EXISTS (SELECT 1 FROM car_bookings b
+                         WHERE upper(regexp_replace(b.carreg, '\\s+', '', 'g')) = upper(regexp_replace(s.license_plate_number, '\\s+', '', 'g'))
+                           AND b.carreg <> '' AND b.enddate >= b.startdate AND s.exit_time >= s.entry_time
+                           AND b.startdate <= s.exit_time AND b.enddate >= s.entry_time) THEN 'booked'
+            ELSE 'unpaid' END AS status
+FROM ({MATCH_STAYS_LATE_PAYMENT_SQL}) s
+"""
+
 LABEL_MOVEMENTS_SQL = """
 SELECT movement_id, "PlateNo" AS license_plate_number, "CarparkDesig" AS parking_lot_location,
        "MovementTypeDesig" AS movement_type, "Time" AS event_time,
