@@ -22,8 +22,11 @@ how often the task saw the word.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -37,10 +40,11 @@ from kerbside.llm.storage import stored
 
 STEPS = 16  # classes for each doubling of the rank
 MOST = 1_024  # words of a class
-FREQUENT = 1_000_000  # bounds the memory of the model, about 200 bytes a word
+FREQUENT = 1_000_000  # bounds the memory of a task, about 550 bytes a word
 RARE = 8
 LAST = 3
 SIZE = 16
+WIDTH = 3 * SIZE + 1  # of a row of the model's table
 NOISE = 32
 WORD_NOISE = 16
 RATE = 0.1
@@ -106,13 +110,15 @@ class Numbers(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.frequent = dict(zip(vocabulary.code.tolist(), range(len(vocabulary.code))))
+        self.order = np.argsort(vocabulary.code).astype(np.int32)
+        self.codes = array("q", vocabulary.code[self.order].tobytes())
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 300_000:
             self.clear()
         code = code_of(word)
-        out = self[word] = self.frequent.get(code, -1 - code)
+        at = bisect_left(self.codes, code)
+        out = self[word] = int(self.order[at]) if at < len(self.codes) and self.codes[at] == code else -1 - code
         return out
 
 
@@ -142,8 +148,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     """The frequent words with their classes, and what the rare ones add up to."""
-    top = counts.filter(F.col("n") >= RARE).orderBy(F.desc("n"), "code").limit(frequent).toPandas()
-    rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top[["code"]], "code long")), on="code", how="left_anti")
+    top = counts.filter(F.col("n") >= RARE).orderBy(F.desc("n"), "code").limit(frequent).toArrow().to_pandas()
+    rare = counts
+    if len(top):
+        least, last = int(top["n"].iloc[-1]), int(top["code"].iloc[-1])
+        rare = counts.filter((F.col("n") < least) | ((F.col("n") == least) & (F.col("code") > last)))
     sums = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in range(1, 6)]
     every = counts.agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
     low = rare.agg(F.sum("n").alias("tail"), *sums).first()
@@ -169,6 +178,16 @@ class Model:
     place: np.ndarray  # weight of each dimension for each of the last words
     bias: np.ndarray
 
+    @cached_property
+    def ends(self) -> np.ndarray:
+        """``out`` with the biases as a last column; for models that no longer change."""
+        return np.hstack([self.out, self.bias[:, None]])
+
+    @cached_property
+    def longest(self) -> float:
+        """Largest squared length of a row of ``ends``."""
+        return float(np.einsum("ij,ij->i", self.ends, self.ends).max())
+
 
 def log_shares(v: Vocabulary) -> np.ndarray:
     """Log of each word's share of its class, then of each class's share of all words."""
@@ -177,32 +196,36 @@ def log_shares(v: Vocabulary) -> np.ndarray:
     return np.log(np.append(n / sums[v.cls], sums / sums.sum())).astype(np.float32)
 
 
-def start(v: Vocabulary) -> Model:
-    """The model before training: frequencies as biases and small random vectors."""
-    rng = np.random.default_rng(17)
-    words_, classes = len(v.cls), len(v.first) - 1
-    near, far = (rng.normal(0, 0.1, (words_, SIZE)).astype(np.float32) for _ in range(2))
-    out = rng.normal(0, 0.1, (words_ + classes, SIZE)).astype(np.float32)
-    return Model(near, far, out, np.ones((LAST, SIZE), np.float32), log_shares(v))
-
+def start_rows(v: Vocabulary) -> Iterator[np.ndarray]:
+    """The table before training, ``ROWS`` rows at a time: frequencies as biases and small random vectors.
 
-def table(model: Model) -> np.ndarray:
-    """All vectors as one row for each word, class and place; words and classes are numbered as in ``out``."""
-    x = np.zeros((len(model.out) + LAST, 3 * SIZE + 1), np.float32)
-    n = len(model.near)
-    x[:n, :SIZE], x[:n, SIZE : 2 * SIZE] = model.near, model.far
-    x[:-LAST, 2 * SIZE : -1], x[:-LAST, -1] = model.out, model.bias
-    x[-LAST:, :SIZE] = model.place
-    return x
+    A row has the vectors of a word, class or place: near, far, out and the
+    bias.  Words and classes are numbered as in ``out``; the places come last.
+    """
+    rng, shares = np.random.default_rng(17), log_shares(v)
+    n, places = len(v.cls), len(shares)
+    for a in range(0, places + LAST, ROWS):
+        x = np.zeros((min(ROWS, places + LAST - a), WIDTH), np.float32)
+        x[:, :-1] = rng.standard_normal((len(x), WIDTH - 1), np.float32) * np.float32(0.1)
+        x[max(0, n - a) :, : 2 * SIZE] = 0
+        x[: max(0, places - a), -1] = shares[a : a + ROWS]
+        x[max(0, places - a) :] = [1] * SIZE + [0] * (WIDTH - SIZE)
+        yield x
+
+
+def moved(v: Vocabulary, change: np.ndarray | None) -> tuple[np.ndarray, Model]:
+    """The start of training and a change of it, which takes half the space in half precision: the table and its parts."""
+    x, n = np.empty((len(v.cls) + len(v.first) - 1 + LAST, WIDTH), np.float32), len(v.cls)
+    for i, rows in enumerate(start_rows(v)):
+        x[i * ROWS : i * ROWS + len(rows)] = rows
+    if change is not None:
+        x += change
+    return x, Model(x[:n, :SIZE], x[:n, SIZE : 2 * SIZE], x[:-LAST, 2 * SIZE : -1], x[-LAST:, :SIZE], x[:-LAST, -1])
 
 
-def moved(v: Vocabulary, change: np.ndarray | None) -> Model:
-    """The start of training and a change of its ``table``, which takes half the space in half precision."""
-    model = start(v)
-    if change is None:
-        return model
-    x, n = table(model) + change, len(model.near)
-    return Model(x[:n, :SIZE].copy(), x[:n, SIZE : 2 * SIZE].copy(), x[:-LAST, 2 * SIZE : -1].copy(), x[-LAST:, :SIZE].copy(), x[:-LAST, -1].copy())
+def start(v: Vocabulary) -> Model:
+    """The model before training."""
+    return moved(v, None)[1]
 
 
 class Context:
@@ -252,12 +275,11 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 class Trainer:
-    """Noise-contrastive training of a copy of a model, with steps that shrink as a parameter's gradients add up."""
+    """Noise-contrastive training of a model in its place, with steps that shrink as a parameter's gradients add up."""
 
     def __init__(self, model: Model, v: Vocabulary, rate: float = RATE):
-        self.model = replace(model, **{k: x.copy() for k, x in vars(model).items()})
-        self.v, self.rate = v, rate
-        self.squares = Model(*(np.full_like(x, 1) for x in vars(model).values()))
+        self.model, self.v, self.rate = model, v, rate
+        self.squares = {name: np.ones(x.shape, np.float32) for name, x in vars(model).items()}
         self.times = np.zeros(len(model.out), np.int64)  # how often each word and class came
         self.upto = np.append(0, np.cumsum(v.counts() + 0.5))  # noise is drawn by count
         self.log_shares = log_shares(v)
@@ -265,8 +287,8 @@ class Trainer:
 
     def step(self, name: str, at, g: np.ndarray) -> None:
         """Move the rows ``at`` of one of the model's arrays against their gradients."""
-        s = getattr(self.squares, name)[at] + g**2
-        getattr(self.squares, name)[at] = s
+        s = self.squares[name][at] + g**2
+        self.squares[name][at] = s
         getattr(self.model, name)[at] -= self.rate * g / np.sqrt(s)
 
     def contrast(self, q: np.ndarray, true: np.ndarray, noise: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -354,9 +376,9 @@ def log_probabilities(model: Model, v: Vocabulary, number: np.ndarray, begin: np
     sorted_ = number[order]
     cls, words_ = v.cls[sorted_], len(v.cls)
     vectors = np.hstack([Context(model, number, begin).vector[order], np.ones((len(number), 1), np.float32)])
-    out = np.hstack([model.out, model.bias[:, None]])
+    out = model.ends
     # No score exceeds the product of the longest vectors; exp in single precision holds up to 88.
-    safe = np.einsum("ij,ij->i", vectors, vectors).max(initial=0) * np.einsum("ij,ij->i", out, out).max() < 80**2
+    safe = np.einsum("ij,ij->i", vectors, vectors).max(initial=0) * model.longest < 80**2
     logs = np.einsum("ij,ij->i", vectors, out[words_ + cls]) - _log_sums(vectors, out[words_:], safe)
     classes, at = np.unique(cls, return_index=True)
     for c, a, b in zip(classes, at, np.append(at[1:], len(cls))):
@@ -377,7 +399,7 @@ def _batches(frames, numbers: Numbers) -> Iterator[tuple]:
         tokens = [lowered(t) for t in part["text"]]
         counts = np.array([len(t) for t in tokens])
         every = np.fromiter(map(numbers.__getitem__, chain.from_iterable(tokens)), np.int64, counts.sum())
-        number = np.where(every < 0, len(numbers.frequent), every)
+        number = np.where(every < 0, len(numbers.codes), every)
         begin = np.concatenate([np.arange(e - c, e, BLOCK) for e, c in zip(np.cumsum(counts), counts)])
         yield part, counts, every, number, begin
 
@@ -395,17 +417,23 @@ def _runs(number: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, n
 def _train(state):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, change = state.value
-        numbers, trainer = Numbers(v), Trainer(moved(v, change), v)
+        x, model = moved(v, change)
+        numbers, trainer = Numbers(v), Trainer(model, v)
         for _, _, _, number, begin in _batches(frames, numbers):
             for part in _runs(number, begin):
                 trainer.learn(*part)
         times = np.append(trainer.times, np.full(LAST, trainer.times[len(v.cls) :].sum()))
-        seen = np.flatnonzero(times)
-        if len(seen):
-            x = (table(trainer.model) - table(start(v)))[seen].astype(np.float16)
-            cuts = np.flatnonzero(np.diff(seen // ROWS)) + 1
-            parts = [np.split(y, cuts) for y in (seen, times[seen], x)]
-            yield pd.DataFrame({"block": seen[np.append(0, cuts)] // ROWS} | {k: [y.tobytes() for y in p] for k, p in zip(("at", "times", "x"), parts)})
+        out = []
+        for block, before in enumerate(start_rows(v)):
+            here = slice(block * ROWS, block * ROWS + len(before))
+            at = np.flatnonzero(times[here])
+            if len(at):
+                out.append((block, at.tobytes(), times[here][at].tobytes(), (x[here] - before)[at].astype(np.float16).tobytes()))
+            if len(out) == 256:
+                yield pd.DataFrame(out, columns=["block", "at", "times", "x"])
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=["block", "at", "times", "x"])
 
     return run
 
@@ -413,9 +441,9 @@ def _train(state):
 def _mean(frame: pd.DataFrame) -> pd.DataFrame:
     """Average of one block of rows over the tasks, weighted by how often each saw the row's word."""
     block = int(frame["block"].iloc[0])
-    sums, total = np.zeros((ROWS, 3 * SIZE + 1)), np.zeros(ROWS)
+    sums, total = np.zeros((ROWS, WIDTH)), np.zeros(ROWS)
     for at, times, x in zip(frame["at"], frame["times"], frame["x"]):
-        at, times = np.frombuffer(at, np.int64) - block * ROWS, np.frombuffer(times, np.int64)
+        at, times = np.frombuffer(at, np.int64), np.frombuffer(times, np.int64)
         sums[at] += np.frombuffer(x, np.float16).reshape(len(at), -1) * times[:, None].astype(np.float64)
         total[at] += times
     return pd.DataFrame({"block": [block], "x": [(sums / np.maximum(total, 1)[:, None]).astype(np.float16).tobytes()]})
@@ -433,9 +461,9 @@ def fit_language_model(docs: DataFrame, v: Vocabulary) -> np.ndarray | None:
     for part in (warm, docs):
         state = spark.sparkContext.broadcast((v, change))
         parts = part.select("text").coalesce(tasks).mapInPandas(_train(state), "block long, at binary, times binary, x binary")
-        means = parts.groupBy("block").applyInPandas(_mean, "block long, x binary").toPandas()
+        means = parts.groupBy("block").applyInPandas(_mean, "block long, x binary").toArrow().to_pandas()
         state.destroy()
-        after = np.zeros((-(-rows // ROWS) * ROWS, 3 * SIZE + 1), np.float16)
+        after = np.zeros((-(-rows // ROWS) * ROWS, WIDTH), np.float16)
         if change is not None:
             after[:rows] = change
         for block, x in zip(means["block"], means["x"]):
@@ -449,7 +477,7 @@ def fit_language_model(docs: DataFrame, v: Vocabulary) -> np.ndarray | None:
 def _score(state):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, change = state.value
-        model = moved(v, change)
+        _, model = moved(v, change)
         numbers = Numbers(v)
         space = np.log10(v.total + v.types + 1)
         base = np.append(np.log10(v.count + 1.0), 0)
@@ -498,11 +526,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, change: np.nd
     NULL and empty texts have one token, the end.
     """
     state = docs.sparkSession.sparkContext.broadcast((v, change))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text")
     parts = stored(
         rows.mapInPandas(
             _score(state),
-            "row long, doc_id long, n_tokens long, n_frequent long, base double, score double, codes array<long>, times array<long>",
+            "row long, doc_id string, n_tokens long, n_frequent long, base double, score double, codes array<long>, times array<long>",
         )
     )
     unknown, few, beyond = rare_shares(v)
@@ -523,7 +551,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, change: np.nd
     )
     zero = F.lit(0)
     return parts.drop("codes", "times").join(rare, on="row", how="left").select(
-        "doc_id",
+        F.col("doc_id").cast("long"),  # text until here, because pandas rounds large numbers beside missing ones
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("known", zero)).alias("n_known"),
         (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
