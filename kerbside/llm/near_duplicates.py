@@ -29,6 +29,7 @@ from kerbside.operators.graph import connected_components, star_edges
 from kerbside.session import bounded_broadcast, ensure_checkpoint_dir
 
 BLOCK_NGRAMS = 400_000
+BLOCK_TEXTS = 2_000  # a block compares two parts, so its matrices have at most about 16 million pairs
 
 
 def choose_bands(similarity: float, recall: float, most: int = 256) -> tuple[int, int]:
@@ -134,7 +135,12 @@ def text_key() -> Column:
 
 
 def ngram_jaccard_join(
-    docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99999, block_ngrams: int = BLOCK_NGRAMS
+    docs: DataFrame,
+    n: int = 5,
+    similarity: float = 0.8,
+    recall: float = 0.99999,
+    block_ngrams: int = BLOCK_NGRAMS,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Class of each document under similarity of its word n-grams, and its number of links.
 
@@ -164,7 +170,8 @@ def ngram_jaccard_join(
         .dropDuplicates(["text_key"])
         .checkpoint()
     )
-    parts = sets.groupBy("label").agg(F.ceil(F.sum("n") / block_ngrams).cast("int").alias("parts"))
+    blocks = F.greatest(F.sum("n") / block_ngrams, F.count("*") / block_texts)
+    parts = sets.groupBy("label").agg(F.ceil(blocks).cast("int").alias("parts"))
     pairs = (
         sets.join(parts, on="label")
         .withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int"))

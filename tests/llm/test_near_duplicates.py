@@ -42,8 +42,8 @@ def made_texts(seed=3):
 
 def test_equals_all_pairs(spark):
     texts = made_texts()
-    for block in (400_000, 700):  # whole groups, and groups cut into many blocks
-        got = ngram_jaccard_join(frame(spark, texts).withColumnRenamed("n_chars", "label"), block_ngrams=block)
+    for bounds in ({}, {"block_ngrams": 700}, {"block_texts": 3}):  # whole groups, and groups cut into many blocks
+        got = ngram_jaccard_join(frame(spark, texts).withColumnRenamed("n_chars", "label"), **bounds)
         rows = sorted((r.doc_id, r.class_id, r.n_links, r.n_copies) for r in got.collect())
         assert rows == brute(texts)
 
