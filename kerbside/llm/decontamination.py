@@ -203,11 +203,11 @@ def _contained(docs: DataFrame, items: DataFrame, n: int, containment: float, re
         for frame, name in ((minima, "key"), (sized.select(F.explode("item_grams").alias("gram")), "gram"))
     ]
     hits = (
-        docs.select("doc_id", "text_id", F.lower("text").alias("text"))
+        words.exact_ids(docs.select("doc_id", "text_id", F.lower("text").alias("text")))
         .filter("text IS NOT NULL")
-        .mapInPandas(_search(n, hashes, classes, *maps), "doc_id long, text_id long, keys array<long>, grams array<long>")
-        .checkpoint()
+        .mapInPandas(_search(n, hashes, classes, *maps), "doc_id string, text_id long, keys array<long>, grams array<long>")
     )
+    hits = words.exact_ids(hits, dtype="long").checkpoint()
     pairs = hits.select("doc_id", "text_id", "grams", F.explode("keys").alias("key")).join(minima, on="key")
     return (
         pairs.groupBy("doc_id", "text_id", "item_id")

@@ -197,6 +197,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .select("host", "html")
     )
     wrappers = stored(samples.groupBy("host").applyInPandas(_induce, "host string, template array<long>"))
-    return rows.join(bounded_broadcast(wrappers, 2_000), on="host", how="left").mapInPandas(
-        _extract, "page_id long, url string, text string"
-    )
+    rows = words.exact_ids(rows.join(bounded_broadcast(wrappers, 2_000), on="host", how="left"), "page_id")
+    return words.exact_ids(rows.mapInPandas(_extract, "page_id string, url string, text string"), "page_id", "long")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import fingerprints, language_model, merkle, token_files
+from kerbside.llm import fingerprints, language_model, merkle, token_files, words
 from kerbside.llm.decontamination import contained_items
 from kerbside.llm.mixing import mix_sizes
 from kerbside.llm.near_duplicates import ngram_jaccard_join
@@ -54,9 +54,8 @@ def token_index(spark: SparkSession, root: str, tokenizer: str | None = None) ->
     path = token_files.new_token_folder(spark)
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(read(spark, root, "documents"), path, tokenizer, END_ID)
-    return token_files.read_token_files(spark, path).mapInPandas(
-        _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    ids = words.exact_ids(token_files.read_token_files(spark, path))
+    return words.exact_ids(ids.mapInPandas(_checksums, "doc_id string, start long, n_tokens long, ids_crc32 long"), dtype="long")
 
 
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

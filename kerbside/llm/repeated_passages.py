@@ -257,12 +257,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_segments:
     remove each other's words, and rows without ``doc_id`` come last.
     """
     # All joins below shuffle the same three columns by row_id, so Spark moves the texts once.
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), F.col("doc_id").cast("string"), "text")
     spans = (
         repeated_spans(rows, window, group_segments)
         .groupBy("row_id")
         .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     )
-    return rows.join(spans, on="row_id", how="left").mapInPandas(
-        _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
+    cut = rows.join(spans, on="row_id", how="left").mapInPandas(
+        _cut(window), "doc_id string, n_words long, n_removed long, kept_text string"
     )
+    return words.exact_ids(cut, dtype="long")

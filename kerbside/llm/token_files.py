@@ -107,14 +107,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     executor can read.
     """
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
-    (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_encode(tokenizer, end_id), COLUMNS)
-        .write.options(**LAYOUT)
-        .parquet(path)
-    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    encoded = words.exact_ids(texts).mapInPandas(_encode(tokenizer, end_id), COLUMNS.replace("doc_id long", "doc_id string"))
+    words.exact_ids(encoded, dtype="long").write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, columns: tuple[str, ...] = ("ids",)) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -94,6 +96,14 @@ def ngrams(codes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, n
     return out, per_text
 
 
+def exact_ids(df: DataFrame, name: str = "doc_id", dtype: str = "string") -> DataFrame:
+    """``df`` with its id column as text, for the way through pandas, which rounds large numbers beside missing ones.
+
+    With the type ``long``, text becomes numbers again.
+    """
+    return df.withColumn(name, F.col(name).cast(dtype))
+
+
 def slices(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """The same rows in frames of about so many characters, which bounds the memory of a task."""
     for frame in frames:

@@ -27,6 +27,22 @@ def tables(spark, tmp_path_factory):
     return str(root), rows, items
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark, tmp_path):
+    rng, big = random.Random(5), 1 << 60
+    passage = sentence(rng, 60)
+    rows = [(i, passage, None, None, None) for i in (big + 1, None, big + 2)]
+    spark.createDataFrame(rows, DOCUMENTS).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    pages = [(i, "http://a.example/", "<p>x") for i in (big + 1, None, big + 2)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1).write.parquet(str(tmp_path / "pages.parquet"))
+    root, ids = str(tmp_path), {big + 1, None, big + 2}
+    assert {r.doc_id for r in queries.text_log_probabilities(spark, root).collect()} == ids
+    assert [r.doc_id for r in queries.token_index(spark, root).orderBy("start").collect()] == [big + 1, big + 2, None]
+    assert {(r.doc_id, r.n_removed) for r in queries.without_repeated_passages(spark, root).collect()} == {(big + 1, 0), (big + 2, 60), (None, 60)}
+    assert {r.doc_id for r in queries.leaked_items(spark, root).collect()} == ids
+    assert {r.page_id for r in queries.page_texts(spark, root).collect()} == ids
+
+
 def test_token_counts(spark, tables):
     root, rows, _ = tables
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
