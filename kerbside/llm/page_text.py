@@ -41,8 +41,9 @@ BESIDE = set(
 )
 #: Parts that are headers of the page, unless they stand in the article.
 TOP = {"header", "masthead", "topbar"}
-PAGES = 6
+PAGES = 12
 LEAST = 3
+LONGEST = 1_000
 
 
 def is_role(node: Node, inside: bool, most: set[int] = frozenset()) -> bool:
@@ -96,31 +97,42 @@ def part_id(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
-def _paths(root: Node) -> dict[int, str]:
-    out, todo = {}, [(root, "")]
+def below(path: str, node: Node) -> str:
+    """Path of a child; it stops growing at ``LONGEST``, so very deep pages stay cheap."""
+    return f"{path}/{node.tag}" if len(path) < LONGEST else path
+
+
+def longest_text(root: Node) -> str:
+    """The longest text of a page outside scripts, menus and the like: pages that share it hold the same article."""
+    best, todo = "", [root]
     while todo:
-        node, path = todo.pop()
-        out[id(node)] = path = f"{path}/{node.tag}"
-        todo += [(c, path) for c in node.children if c.tag]
-    return out
+        node = todo.pop()
+        if not node.tag:
+            best = max(best, node.text.strip(), key=len)
+        todo += reversed([c for c in node.children if c.tag not in OUT])
+    return best
 
 
 def induce(pages: list[str]) -> list[int]:
-    """Parts that are the same on all the pages, or none if fewer than three differ at all."""
-    trees = {plain(t): t for t in map(parse, pages)}  # equal pages say nothing about the template
+    """Parts that are the same on most of the pages, or none if fewer than three hold different articles.
+
+    Empty pages and further pages with the same article say nothing about the
+    template.  The page of middle length is compared with each other one.
+    """
+    trees = {text: t for t in map(parse, pages) if (text := longest_text(t))}
     if len(trees) < LEAST:
         return []
-    first, *others = trees.values()
+    others = sorted(trees.values(), key=lambda t: len(plain(t)))
+    first = others.pop(len(others) // 2)
     same = Counter()
     for other in others:
         same.update({id(a) for a, b in align(first, other) if a.tag in BLOCKS and plain(a) == plain(b)})
-    paths = _paths(first)
-    constant, todo = [], [first]
+    constant, todo = [], [(first, "/#root")]
     while todo:
-        node = todo.pop()
-        if same[id(node)] == len(others) and (text := plain(node)):
-            constant.append(part_id(paths[id(node)], text))
-        todo += [c for c in node.children if c.tag]
+        node, path = todo.pop()
+        if same[id(node)] >= max(LEAST - 1, len(others) // 2 + 1) and len(path) < LONGEST and (text := plain(node)):
+            constant.append(part_id(path, text))
+        todo += [(c, below(path, c)) for c in node.children if c.tag]
     return constant
 
 
@@ -128,15 +140,14 @@ def main_text(page: str | None, template: set[int]) -> str:
     """Text of a page's articles, or of its body if it marks none, without template and other roles."""
     root = parse(page)
     most = with_most_text(root)
-    roots, todo = {"main": [], "article": []}, [(root, "", False)]
+    roots, todo = {"main": [], "article": []}, [(root, "/#root", False)]
     while todo:
         node, path, role = todo.pop()
-        path = f"{path}/{node.tag}"
         role = role or is_role(node, False, most)
         if node.tag == "main" or (node.tag == "article" and not role):  # below a role, articles are often comments or teasers
             roots[node.tag].append((node, path))
         elif node.tag not in OUT:
-            todo += [(c, path, role) for c in reversed(node.children) if c.tag]
+            todo += [(c, below(path, c), role) for c in reversed(node.children) if c.tag]
     inside = bool(roots["main"] or roots["article"])
     tops = roots["main"] + roots["article"] if inside else [(root, "/#root")]
     parts: list[str] = []
@@ -148,10 +159,10 @@ def main_text(page: str | None, template: set[int]) -> str:
         elif not node.tag:
             parts.append(node.text)
         elif not is_role(node, inside, most) and not (
-            template and node.tag in BLOCKS and part_id(path, plain(node)) in template
+            template and node.tag in BLOCKS and len(path) < LONGEST and part_id(path, plain(node)) in template
         ):
             space = " " if node.tag in BLOCKS else ""
-            todo += [(space, ""), *((c, f"{path}/{c.tag}") for c in reversed(node.children)), (space, "")]
+            todo += [(space, ""), *((c, below(path, c)) for c in reversed(node.children)), (space, "")]
     return " ".join("".join(parts).split())
 
 
@@ -177,24 +188,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space becomes one space, and blocks
     are joined by one space in page order.  NULL, empty and contentless pages
-    give an empty text.  A host's wrapper comes from its ``PAGES`` pages with
-    the smallest hashes; it needs three that differ.  Pages without a host in
+    give an empty text.  A host's wrapper comes from its ``PAGES`` different
+    pages with the smallest hashes; it needs three articles.  Pages without a host in
     their ``url`` are extracted by roles alone.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    order = Window.partitionBy("host").orderBy("rank", "page_id")
+    ranked = rows.filter("host IS NOT NULL AND html IS NOT NULL").withColumn("rank", F.xxhash64("html"))
     chosen = (
-        rows.filter("host IS NOT NULL")
-        .select("host", "page_id", F.xxhash64("url", "page_id").alias("rank"))
-        .withColumn("nth", F.row_number().over(order))
+        ranked.groupBy("host", "rank")
+        .agg(F.min(F.struct("page_id", "url")).alias("one"))  # of copies, one is read
+        .withColumn("nth", F.row_number().over(Window.partitionBy("host").orderBy("rank")))
         .filter(F.col("nth") <= PAGES)
-        .select("host", "page_id", "rank")
+        .select("host", "rank", F.col("one.page_id").alias("_id"), F.col("one.url").alias("_url"))
+    )
+    same = (
+        (ranked["host"] == F.col("c.host")) & (ranked["rank"] == F.col("c.rank")) & (ranked["url"] == F.col("_url"))
+        & ranked["page_id"].eqNullSafe(F.col("_id"))
     )
     samples = (
-        rows.withColumn("rank", F.xxhash64("url", "page_id"))
-        .join(bounded_broadcast(stored(chosen), 500_000), on=["host", "page_id", "rank"])
-        .select("host", "html")
+        ranked.join(bounded_broadcast(stored(chosen), 500_000).alias("c"), same)
+        .select(ranked["host"], ranked["rank"], "html")
+        .dropDuplicates(["host", "rank"])
     )
     wrappers = stored(samples.groupBy("host").applyInPandas(_induce, "host string, template array<long>"))
     rows = words.exact_ids(rows.join(bounded_broadcast(wrappers, 2_000), on="host", how="left"), "page_id")
