@@ -85,6 +85,33 @@ def test_gradients_equal_differences():
             assert abs(((lm.Context(model, cls, begin).vector * g).sum() - before) / 1e-5 - got[d]) < 1e-3
 
 
+def test_noise_of_all_classes_is_compared_in_few_products(monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up counts of 3,000 words in classes of 1 to 128, and a run with classes of 0 to hundreds of places.
+    order, first = lm.in_classes(np.zeros(3_000, int))
+    first, count = np.append(first, [3_000, 3_001]), np.arange(3_000, 0, -1) + 8
+    cls = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    v = lm.Vocabulary(order, count, cls, first, int(count.sum()), 3_000, np.zeros(5, int), 9)
+    trainer = lm.Trainer(lm.start(v), v)
+    true = np.sort((3_001 * rng.random(2_000) ** 3).astype(int))
+    classes, begin = np.unique(cls[true], return_index=True)
+    several, begin = np.diff(first)[classes] > 1, np.append(begin, len(true))
+    noise = first[classes, None] + rng.integers(0, np.diff(first)[classes, None], (len(classes), lm.WORD_NOISE))
+    q = rng.normal(size=(len(true), lm.SIZE)).astype(np.float32)
+    calls, once = [], lm._logistic
+    monkeypatch.setattr(lm, "_logistic", lambda x: calls.append(1) or once(x))
+    got = np.zeros_like(q)
+    miss, sums = trainer.contrast_within(q, true, begin, several, noise, got)
+    assert len(calls) == 2 and several.sum() > 50
+    want, want_miss, want_sums = np.zeros_like(q), np.zeros(len(q)), []
+    for a, b, n, more in zip(begin, begin[1:], noise, several):
+        if more:
+            chance, want_miss[a:b] = trainer.contrast(q[a:b], true[a:b], n, want[a:b])
+            want_sums.append(lm._noise_sums(q[a:b], chance))
+    assert np.allclose(got, want, atol=1e-4) and np.allclose(miss, want_miss, atol=1e-5)
+    assert np.allclose(sums, np.concatenate(want_sums), atol=1e-3)
+
+
 def test_no_rows(spark):
     none = frame(spark, [])
     v = lm.vocabulary(counts := lm.count_words(none))
