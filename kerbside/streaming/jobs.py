@@ -84,7 +84,6 @@ def maintain_transactions(
         schema=_schema(SCHEMAS["gate_movements"]),
         key="PlateNo",
         time="Time",
-        order=gate.GATE_ORDER,
         is_anchor=F.col("MovementTypeDesig").isin(C.ENTRY, C.TRANSACTION),
         recompute=gate.pair_entry_payment,
         result_key="license_plate_number",
@@ -117,7 +116,6 @@ def stream_stays(
         schema=_schema(SCHEMAS["gate_movements"]),
         key="PlateNo",
         time="Time",
-        order=gate.GATE_ORDER,
         is_anchor=F.col("MovementTypeDesig") == C.ENTRY,
         recompute=gate.match_stays,
         result_key="license_plate_number",

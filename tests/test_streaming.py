@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from kerbside.operators import gate
 from kerbside.plans import reports, transactions, vehicles as vehicle_plans
 from kerbside.streaming import jobs
 from tests.conftest import data_dir
@@ -180,3 +181,58 @@ def test_late_entry_replaces_the_pair_it_changes(spark):
     _write_rows(spark, live, "gate_movements-001.parquet", late, gate_schema, 1_700_000_002)
     out = jobs.maintain_transactions(spark, live, globs=globs, partitions=4)
     assert [(r.entry_date.hour, r.exit_date.hour, r.parking_lot_location) for r in out.collect()] == [(11, 12, "Lot B")]
+
+
+def test_events_without_time_and_of_equal_time_keep_their_place(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kerbside.sources.tables import SCHEMAS
+
+    live = tempfile.mkdtemp(prefix="kerbside-order-")
+    # Made-up gate events: Entries without time, and an exit at the time of an Entry, that later files complete.
+    at = lambda month, hour=10: dt.datetime(2024, month, 5, hour)
+    event = lambda i, plate, kind, time: (i, "Lot A", plate, Decimal("9.00"), kind, time)
+    batches = [
+        [event(1, "AB1", "Entry", None), event(2, "CD2", "Entry", at(1)), event(3, "CD2", "Entry", at(3)), event(4, "EF3", "Entry", at(2))],
+        [event(5, "AB1", "Transaction", at(4)), event(6, "CD2", "Exit", at(3)), event(7, "EF3", "Exit", None)],
+        [event(8, "CD2", "Exit", at(2)), event(9, "EF3", "Transaction", at(5)), event(10, "AB1", "Exit", at(4, 11))],
+    ]
+    for i, rows in enumerate(batches):
+        _write_rows(spark, live, f"gate_movements-{i:03d}.parquet", rows, SCHEMAS["gate_movements"], 1_700_000_000 + i)
+        got = jobs.stream_stays(spark, live, glob="gate_movements-*.parquet", partitions=2)
+        every = spark.read.schema(SCHEMAS["gate_movements"]).parquet(live)
+        same(got, gate.match_stays(every))
+    assert got.count() == 4
+
+
+def test_a_busy_plate_is_never_joined_as_a_whole(spark, tmp_path):
+    import io
+    from contextlib import redirect_stdout
+
+    from pyspark.sql import functions as F
+
+    from kerbside.sources.tables import SCHEMAS
+    from kerbside.streaming.suffix import SuffixRecompute
+
+    plans = []
+
+    def recompute(events):
+        out = io.StringIO()
+        with redirect_stdout(out):
+            events.explain(mode="formatted")
+        plans.append(out.getvalue())
+        return gate.match_stays(events)
+
+    events = spark.read.schema(SCHEMAS["gate_movements"]).parquet(f"{data_dir('sf0.001')}/gate_movements.parquet")
+    handler = SuffixRecompute(
+        state=str(tmp_path), schema=events.schema, key="PlateNo", time="Time", is_anchor=F.col("MovementTypeDesig") == "Entry",
+        recompute=recompute, result_key="license_plate_number", result_time="entry_time", partitions=4,
+    )
+    late = F.col("movement_id") % 10 == 0
+    handler(events.filter(~late), 0)
+    handler(events.filter(late), 1)
+    assert "Join" not in plans[0]  # new events need no lookup
+    keys = [line for line in plans[1].splitlines() if line.startswith("Left keys")]
+    assert any("_month" in line for line in keys)
+    same(handler.read(spark, gate.match_stays(events).schema), gate.match_stays(events))
