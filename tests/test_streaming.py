@@ -236,3 +236,26 @@ def test_a_busy_plate_is_never_joined_as_a_whole(spark, tmp_path):
     keys = [line for line in plans[1].splitlines() if line.startswith("Left keys")]
     assert any("_month" in line for line in keys)
     same(handler.read(spark, gate.match_stays(events).schema), gate.match_stays(events))
+
+
+def test_large_batches_are_dealt_into_more_tasks(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from kerbside.sources.tables import SCHEMAS
+    from kerbside.streaming import suffix
+
+    monkeypatch.setattr(suffix, "EVENTS_A_TASK", 100, raising=False)
+    seen = []
+
+    def recompute(events):
+        seen.append(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return gate.match_stays(events)
+
+    events = spark.read.schema(SCHEMAS["gate_movements"]).parquet(f"{data_dir('sf0.001')}/gate_movements.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    suffix.SuffixRecompute(
+        state=str(tmp_path), schema=events.schema, key="PlateNo", time="Time", is_anchor=F.col("MovementTypeDesig") == "Entry",
+        recompute=recompute, result_key="license_plate_number", result_time="entry_time", partitions=4,
+    )(events, 0)
+    assert seen == [events.count() // 100] and seen[0] > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
