@@ -24,6 +24,22 @@ def test_encoder_equals_the_library():
         assert np.frombuffer(got, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_repeated_pieces_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = Encoder(PATH)
+    encoder.known = Counted()
+    texts = ["one two, trois Жук\n" * 50] * 20
+    got = encoder.encode(texts)
+    assert encoder.known.lookups <= len(encoder.known) < 10
+    assert got == encoder._ids(texts)
+
+
 def test_round_trip_in_order(spark):
     rng = random.Random(7)
     texts = ODD + TRICKY + [sentence(rng, rng.randrange(300)) for _ in range(400)]
