@@ -259,3 +259,32 @@ def test_large_batches_are_dealt_into_more_tasks(spark, tmp_path, monkeypatch):
     )(events, 0)
     assert seen == [events.count() // 100] and seen[0] > int(before)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_stored_events_are_only_read_again_for_results(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from kerbside.sources.tables import SCHEMAS
+    from kerbside.streaming import suffix
+
+    read, write = {}, suffix._overwrite
+
+    def watched(df, path, *partitions):
+        found = {name for f in df.inputFiles() for name in ("events", "months") if f"{tmp_path}/{name}/" in f}
+        read.setdefault(os.path.basename(path), []).append(found)
+        write(df, path, *partitions)
+
+    monkeypatch.setattr(suffix, "_overwrite", watched)
+    events = spark.read.schema(SCHEMAS["gate_movements"]).parquet(f"{data_dir('sf0.001')}/gate_movements.parquet")
+    handler = suffix.SuffixRecompute(
+        state=str(tmp_path), schema=events.schema, key="PlateNo", time="Time", is_anchor=F.col("MovementTypeDesig") == "Entry",
+        recompute=gate.match_stays, result_key="license_plate_number", result_time="entry_time", partitions=4,
+    )
+    late = F.col("movement_id") % 10 == 0
+    handler(events.filter(~late), 0)
+    handler(events.filter(late), 1)
+    assert read["coverage"] == [{"months"}, {"months"}]
+    assert read["results"] == [{"events"}, {"events", "months"}]
+    handler(events.filter("movement_id < 0"), 2)
+    handler(spark.createDataFrame([], events.schema), 3)
+    same(handler.read(spark, gate.match_stays(events).schema), gate.match_stays(events))
