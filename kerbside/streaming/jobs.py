maintain_transactions: only gate events that pairs depend on are stored

Symptom: exits, rejections and events of other types were stored and read again by each later step, then dropped when Entries and payments were paired; a batch of nothing but exits caused a whole recompute of their plates.
Evidence: quick check over 406,168 gate events: 1.99 million rows read; 35 % of the events are neither Entry nor payment.
Fix: the stream is filtered to Entries and payments before anything is stored. The same filter stays in the pairing, so the pairs are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 924 s, shuffle 3.15 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.70 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 4282 -> 3622 s, shuffle 19.79 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 23.78 -> 16.18 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 713 -> 881 MB; with hot keys, at 1 GB of input CPU 973 -> 872 s, shuffle 2.97 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 805 MB.

@@ -66,10 +66,11 @@ def maintain_transactions(
 ) -> DataFrame:
     """Keep the parking transaction table current as feed files arrive.
 
-    Booking and valet rows are conformed and appended.  Gate events are stored
-    by plate bucket and day; every batch re-pairs its buckets only from the
-    previous Entry-or-payment before its earliest new event of each plate, so a
-    late event replaces the pairs it changes and no event is ever dropped.
+    Booking and valet rows are conformed and appended.  Gate Entries and
+    payments, the only events that pairs depend on, are stored by plate bucket
+    and batch; every batch re-pairs its plates only from the previous
+    Entry-or-payment before their earliest new event, so a late event replaces
+    the pairs it changes and none is ever dropped for being late.
     """
     globs = globs or {}
     key = "|".join(f"{k}={v}" for k, v in sorted(globs.items()))
@@ -90,7 +91,7 @@ def maintain_transactions(
         result_time="entry_date",
         partitions=partitions,
     )
-    _run(events.writeStream.foreachBatch(handler), f"{state}/checkpoint_gate")
+    _run(gate.entry_and_payment(events).writeStream.foreachBatch(handler), f"{state}/checkpoint_gate")
     out_schema = feeds.conform_bookings(spark.createDataFrame([], SCHEMAS["car_bookings"])).schema
     parts = [
         read_or_empty(spark, f"{state}/bookings", out_schema),

@@ -288,3 +288,29 @@ def test_stored_events_are_only_read_again_for_results(spark, tmp_path, monkeypa
     handler(events.filter("movement_id < 0"), 2)
     handler(spark.createDataFrame([], events.schema), 3)
     same(handler.read(spark, gate.match_stays(events).schema), gate.match_stays(events))
+
+
+def test_events_that_no_pair_depends_on_cause_no_work(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kerbside.session import stream_state_path
+    from kerbside.sources.tables import SCHEMAS
+
+    live, schema = tempfile.mkdtemp(prefix="kerbside-pairs-"), SCHEMAS["gate_movements"]
+    # Made-up events of two plates, one of them unknown; then a file with nothing but an exit and an event without type.
+    event = lambda i, plate, kind, hour: (i, "Lot A", plate, Decimal("9.00"), kind, dt.datetime(2024, 3, 5, hour))
+    kinds = ["Entry", "Rejection", None, "Transaction", "Exit"]
+    first = [event(5 * i + j, plate, kind, 10 + j) for i, plate in enumerate(["AB1", None]) for j, kind in enumerate(kinds)]
+    _write_rows(spark, live, "gate_movements-000.parquet", first, schema, 1_700_000_000)
+    for name in ("car_bookings", "valet_tickets"):
+        _write_rows(spark, live, f"{name}-000.parquet", [], SCHEMAS[name], 1_700_000_000)
+    globs = {n: f"{n}-*.parquet" for n in ("car_bookings", "valet_tickets", "gate_movements")}
+    before = jobs.maintain_transactions(spark, live, globs=globs, partitions=2).collect()
+    assert {(r.license_plate_number, r.entry_date.hour, r.exit_date.hour) for r in before} == {("AB1", 10, 13), (None, 10, 13)}
+    _write_rows(spark, live, "gate_movements-001.parquet", [event(90, "AB1", "Exit", 12), event(91, None, None, 11)], schema, 1_700_000_001)
+    assert Counter(jobs.maintain_transactions(spark, live, globs=globs, partitions=2).collect()) == Counter(before)
+    state = stream_state_path(spark, "parking_transaction", live, "|".join(f"{k}={v}" for k, v in sorted(globs.items())))
+    stored = spark.read.parquet(f"{state}/gate/events")
+    assert {r[0] for r in stored.select("MovementTypeDesig").distinct().collect()} == {"Entry", "Transaction"}
+    assert [r[0] for r in spark.read.parquet(f"{state}/gate/coverage").select("_batch").distinct().collect()] == [0]
